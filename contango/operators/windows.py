@@ -39,17 +39,30 @@ def contract_windows(
     )
 
 
-def in_windows(facts: DataFrame, windows: DataFrame, date_col: str, key: str = "contract") -> DataFrame:
+def in_windows(
+    facts: DataFrame, windows: DataFrame, date_col: str, key: str = "contract", window_security: str | None = None
+) -> DataFrame:
     """Rows of ``facts`` whose ``date_col`` lies in some window of their ``key``, each kept once.
 
-    A left-semi equi-join on the key with a range condition: one fact row is
-    returned once however many windows cover it.  The window table is a
-    catalog dimension and is broadcast after a size check, so the fact side is
-    never shuffled and a hot contract causes no skew.
+    The windows are collapsed to one row per key holding an array of
+    (security, start, end) sorted by security, broadcast after a size check,
+    and equi-joined on the key; a row survives if any of its key's windows
+    covers the date.  The fact side is never shuffled (a hot contract causes
+    no skew) and a row covered by several windows is still returned once.
+    With ``window_security`` set, that column receives the security of the
+    first covering window.
     """
-    w = windows.select(F.col(key).alias("_wkey"), "start_date", "end_date")
-    cond = (F.col(key) == F.col("_wkey")) & F.col(date_col).between(F.col("start_date"), F.col("end_date"))
-    return facts.join(small_side(w, "windows"), cond, "left_semi")
+    per_key = windows.groupBy(F.col(key).alias("_wkey")).agg(
+        F.array_sort(F.collect_list(F.struct("security", "start_date", "end_date"))).alias("_w")
+    )
+    j = facts.join(small_side(per_key, "windows"), F.col(key) == F.col("_wkey"), "inner")
+    d = F.col(date_col)
+    covering = F.filter("_w", lambda w: d.between(w["start_date"], w["end_date"]))
+    j = j.where(F.exists("_w", lambda w: d.between(w["start_date"], w["end_date"])))
+    if window_security is not None:
+        j = j.withColumn(window_security, F.element_at(covering, 1)["security"])
+    cols = list(facts.columns) + ([window_security] if window_security and window_security not in facts.columns else [])
+    return j.select(*cols)
 
 
 def ticks_in_windows(clean: DataFrame, windows: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def utc_ts(col: str) -> str:
     return f"timezone('UTC', {col})"
 
 
-# Current quotes: latest revised_at per (contract, log_s), ties on largest close.
+# Current quotes: latest revised_at per (contract, log_s), ties on largest close, then on the
+# other measures (largest first, nulls last) so that the choice is deterministic.
 CURRENT_QUOTES_CTE = """
 current_quotes AS (
   SELECT security, contract, log_s, open, close, volume, high, low, open_interest, revised_at
@@ -43,7 +44,13 @@ current_quotes AS (
            row_number() OVER (
              PARTITION BY contract, CAST(try_strptime(log_s, '%Y-%m-%d') AS DATE)
              ORDER BY revised_at DESC,
-                      CASE WHEN isnan(close) THEN NULL ELSE close END DESC NULLS LAST
+                      CASE WHEN isnan(close) THEN NULL ELSE close END DESC NULLS LAST,
+                      CASE WHEN isnan(open) THEN NULL ELSE open END DESC NULLS LAST,
+                      CASE WHEN isnan(volume) THEN NULL ELSE volume END DESC NULLS LAST,
+                      CASE WHEN isnan(high) THEN NULL ELSE high END DESC NULLS LAST,
+                      CASE WHEN isnan(low) THEN NULL ELSE low END DESC NULLS LAST,
+                      CASE WHEN isnan(open_interest) THEN NULL ELSE open_interest END DESC NULLS LAST,
+                      security ASC NULLS LAST
            ) AS rn
     FROM daily_quotes
     WHERE regexp_full_match(log_s, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
