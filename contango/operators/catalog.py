@@ -31,7 +31,7 @@ def _inception_lookup(contract: Column) -> Column:
         F.coalesce(first_entries("inception_map"), F.array()),
         lambda e: e["contract"] == contract,
     )
-    return F.element_at(entries, 1)["inception"]
+    return F.try_element_at(entries, F.lit(1))["inception"]
 
 
 def catalog_entries(securities: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def securities_snapshot(securities: DataFrame) -> DataFrame:
         lambda e: F.struct(
             e["contract"].alias("contract"),
             e["expiry"].alias("expiry"),
-            F.element_at(F.filter(inc, lambda i: i["contract"] == e["contract"]), 1)["inception"].alias(
+            F.try_element_at(F.filter(inc, lambda i: i["contract"] == e["contract"]), F.lit(1))["inception"].alias(
                 "inception"
             ),
         ),

@@ -60,7 +60,7 @@ def in_windows(
     covering = F.filter("_w", lambda w: d.between(w["start_date"], w["end_date"]))
     j = j.where(F.exists("_w", lambda w: d.between(w["start_date"], w["end_date"])))
     if window_security is not None:
-        j = j.withColumn(window_security, F.element_at(covering, 1)["security"])
+        j = j.withColumn(window_security, F.try_element_at(covering, F.lit(1))["security"])
     cols = list(facts.columns) + ([window_security] if window_security and window_security not in facts.columns else [])
     return j.select(*cols)
 
