@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from contango.session import new_run_dir
 
 PARTITIONS = {
@@ -45,6 +47,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[str] = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "store") -> "Store":
@@ -97,3 +100,33 @@ class Store:
         if columns is not None:
             df = df.select(*columns)
         return df
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a fresh staging folder of this run and return it read back.
+
+        Staging cuts the lineage (a lost executor re-reads the staged files
+        instead of recomputing the plan) and lets a table be rebuilt from its
+        own contents.
+        """
+        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").parquet(path)
+        self._staged.append(path)
+        return self.spark.read.parquet(path)
+
+    def replace(self, table: str, df: DataFrame, partitions_only: bool = True) -> None:
+        """Replace ``table`` (or, for a partitioned table, the partitions in ``df``) with ``df``.
+
+        ``df`` is staged first, so it may be derived from the table itself;
+        the target is only touched once the new rows are complete.
+        """
+        staged = self.stage(table, df)
+        self.write(table, staged, replace_partitions=partitions_only and table in PARTITIONS)
+
+    def drop_staging(self) -> None:
+        """Remove the staging folders this object made in this run."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._staged:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self._staged = []
