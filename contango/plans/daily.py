@@ -57,16 +57,14 @@ def align_close_volume_job(spark: SparkSession, base: str) -> DataFrame:
     return closes.align_close_volume(i.current_quotes, i.as_of)
 
 
-def tradable_closes(i: Inputs, revised_before=None) -> DataFrame:
+def tradable_closes(i: Inputs, quotes: DataFrame | None = None) -> DataFrame:
     """Clean closes of universe, non-blacklisted securities and non-excluded contracts.
 
-    With ``revised_before``, the closes are computed from the quote revisions
-    published before that time: the store as the feed stood then.
+    ``quotes`` replaces the raw quote table, for instance the revisions known
+    at some earlier time, to rebuild the store as the feed stood then.
     """
     universe = settings.drop_blacklisted(settings.select_universe(i.securities), i.resolved)
-    current = i.current_quotes
-    if revised_before is not None:
-        current = feeds.current_quotes(i.quotes.where(F.col("revised_at") < F.lit(revised_before)))
+    current = i.current_quotes if quotes is None else feeds.current_quotes(quotes)
     c = closes.clean_closes(current, i.windows)
     c = c.join(small_side(universe, "universe"), "security", "left_semi")
     return drop_bad_contracts(c, i.bad_contracts)

@@ -18,16 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contango.operators import bars, catalog, refresh, settings
+from contango.operators import catalog, refresh, settings
 from contango.operators.joins import small_side
-from contango.operators.windows import ticks_in_windows
 from contango.plans.context import DEFAULT_AS_OF, Inputs
 from contango.plans.daily import tradable_closes
+from contango.plans.series import securities_with_bars, store_bars
 from contango.sources.store import Store
 
-# The date before which quote revisions make up the earlier store of upsert_series.
-EARLIER_STORE_CUTOFF = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
-
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("security", T.StringType()),
@@ -93,12 +90,8 @@ class Refresh:
         return c.join(small_side(self.plan.select("security", "contract"), "plan"), ["security", "contract"], "left_semi")
 
     def fresh_bars(self) -> DataFrame:
-        eligible = settings.intraday_eligible(self.i.resolved, self.i.table("intraday_allowlist"))
-        ok = eligible.where(F.col("eligible")).select("security")
-        plan = self.plan.join(small_side(ok, "eligible securities"), "security", "left_semi")
-        windows = self.windows.join(small_side(plan.select("security", "contract"), "plan"), ["security", "contract"], "left_semi")
-        b = bars.multi_granularity_bars(ticks_in_windows(self.i.clean_ticks, windows), self.i.resolved)
-        return b.join(small_side(plan.select("security").distinct(), "plan securities"), "security", "left_semi")
+        """Bars of the planned contracts (eligible securities only), over their whole windows."""
+        return store_bars(self.i, self.plan.select("contract"))
 
     def _merge(self, table: str, fresh: DataFrame, keys) -> None:
         stored = self.store.read(table) if self.store.exists(table) else None
@@ -141,9 +134,8 @@ class Refresh:
         return catalog.drop_bad_contracts(self.i.lifetimes, self.i.bad_contracts)
 
     def advanced_progress(self) -> DataFrame:
-        stored_bars = self.store.read("bars").select("security") if self.store.exists("bars") else None
         return refresh.advance_progress(
-            self.progress, self.stale, stored_bars, self.as_of, daily=self.daily, intraday=self.intraday
+            self.progress, self.stale, securities_with_bars(self.i), self.as_of, daily=self.daily, intraday=self.intraday
         )
 
     def save_progress(self) -> None:
@@ -180,22 +172,15 @@ def contract_security_map_job(spark: SparkSession, base: str) -> DataFrame:
     return refresh.contract_security_map(r.windows_lifetimes, r.stale)
 
 
-def upsert_series_job(spark: SparkSession, base: str) -> DataFrame:
-    """Merge closes recomputed for the refresh plan into the close store as it stood earlier."""
-    i = Inputs(spark, base)
-    earlier = tradable_closes(i, revised_before=EARLIER_STORE_CUTOFF)
-    r = Refresh(spark, base, Store.fresh(spark))
-    fresh = tradable_closes(i).join(
-        small_side(r.plan_frame().select("security", "contract"), "plan"), ["security", "contract"], "left_semi"
-    )
-    return refresh.upsert_series(earlier, fresh, ["contract"], r.restarting)
-
-
 def advance_progress_job(spark: SparkSession, base: str) -> DataFrame:
-    """Progress of every security after a full refresh into an empty store."""
-    store = Store.fresh(spark)
-    Refresh(spark, base, store).run()
-    return store.read("progress").select("security", "current_through", "intraday")
+    """Progress of every catalog security after a refresh with both stages on.
+
+    Computed without writing: stale securities move to the business day
+    before the run date, and become intraday when the bar store has bars
+    for them.
+    """
+    r = Refresh(spark, base, Store.fresh(spark))
+    return r.advanced_progress()
 
 
 def update_store_job(spark: SparkSession, base: str) -> DataFrame:
@@ -203,18 +188,3 @@ def update_store_job(spark: SparkSession, base: str) -> DataFrame:
     store = Store.fresh(spark)
     out = Refresh(spark, base, store).run()
     return out
-
-
-def update_store_restart_job(spark: SparkSession, base: str) -> DataFrame:
-    """A refresh that stops after writing closes and bars, then runs again to completion.
-
-    The first attempt writes closes and bars but stops before the catalog
-    snapshot, contract map and progress; the second attempt, with the same
-    parameters, plans the same contracts and finishes.  The store ends as an
-    uninterrupted run leaves it, with no row twice.
-    """
-    store = Store.fresh(spark)
-    first = Refresh(spark, base, store)
-    first.write_closes()
-    first.write_bars()
-    return Refresh(spark, base, store).run()

@@ -15,16 +15,42 @@ from contango.sources import feeds
 from contango.sources.store import Store
 
 
-def store_bars(i: Inputs) -> DataFrame:
-    """Multi-granularity bars of eligible, kept securities and non-excluded contracts."""
+def eligible_securities(i: Inputs) -> DataFrame:
+    """Securities whose bars are stored: in the universe, not blacklisted, intraday eligible."""
     kept = settings.drop_blacklisted(settings.select_universe(i.securities), i.resolved)
     eligible = settings.intraday_eligible(i.resolved, i.table("intraday_allowlist")).where(F.col("eligible"))
-    ok = kept.join(eligible.select("security"), "security", "left_semi")
-    windows = catalog.drop_bad_contracts(i.windows, i.bad_contracts)
-    windows = windows.join(small_side(ok, "eligible securities"), "security", "left_semi")
-    b = bars.multi_granularity_bars(ticks_in_windows(i.clean_ticks, windows), i.resolved)
-    b = b.join(small_side(ok, "eligible securities"), "security", "left_semi")
-    return catalog.drop_bad_contracts(b, i.bad_contracts)
+    return kept.join(eligible.select("security"), "security", "left_semi")
+
+
+def storable_ticks(i: Inputs, contracts: DataFrame | None = None) -> DataFrame:
+    """Clean prints of eligible securities and non-excluded contracts inside retention windows.
+
+    ``contracts`` (a frame with a ``contract`` column) further limits the
+    prints to those contracts.  The small filters are applied before the
+    window join, so excluded prints never reach the aggregation.
+    """
+    t = i.clean_ticks.join(small_side(eligible_securities(i), "eligible securities"), "security", "left_semi")
+    t = catalog.drop_bad_contracts(t, i.bad_contracts)
+    if contracts is not None:
+        t = t.join(small_side(contracts.select("contract").distinct(), "contracts"), "contract", "left_semi")
+    return ticks_in_windows(t, i.windows)
+
+
+def store_bars(i: Inputs, contracts: DataFrame | None = None) -> DataFrame:
+    """Multi-granularity bars of eligible, kept securities and non-excluded contracts."""
+    return bars.multi_granularity_bars(storable_ticks(i, contracts), i.resolved)
+
+
+def securities_with_bars(i: Inputs) -> DataFrame:
+    """Securities for which the bar store holds at least one bar.
+
+    A security has bars when one of its storable prints falls in a window and
+    its configured granularity list is not empty; this is decided without
+    building the bars (a map-side distinct over the prints).
+    """
+    lists = bars.granularity_lists(i.resolved).where(F.size("granularities") > 0).select("security")
+    t = storable_ticks(i).select("security").join(small_side(lists, "granularity lists"), "security", "left_semi")
+    return t.distinct()
 
 
 def bar_store_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:

@@ -36,20 +36,33 @@ def unreadable_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.where(parse_iso_date("log_s").isNull())
 
 
-def current_quotes(quotes: DataFrame) -> DataFrame:
-    """The current version of each (contract, log_s): latest revised_at, then largest close.
+def version_order() -> list:
+    """The order that makes a quote version current: latest revised_at, then largest close.
 
-    One hash shuffle on (contract, log_s) and a sort within each key; the key is
-    a contract-day, so no single key is hot.  Remaining ties fall back to the
-    measures so that reruns pick the same row.
+    Remaining ties fall back to the other measures and the security so that
+    the choice never depends on arrival order.
     """
-    p = parsed_quotes(quotes).where(F.col("log_s").isNotNull())
-    order = [F.col("revised_at").desc_nulls_last(), F.col("close").desc_nulls_last()] + [
+    return [F.col("revised_at").desc_nulls_last(), F.col("close").desc_nulls_last()] + [
         F.col(m).desc_nulls_last() for m in MEASURES if m != "close"
     ] + [F.col("security").asc_nulls_last()]
-    w = Window.partitionBy("contract", "log_s").orderBy(*order)
-    ranked = p.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") == 1).select("security", "contract", "log_s", *MEASURES, "revised_at")
+
+
+def pick_current(parsed: DataFrame) -> DataFrame:
+    """One row per (contract, log_s) of parsed quotes: the first in :func:`version_order`.
+
+    One hash shuffle on (contract, log_s) and a sort within each key; the key
+    is a contract-day, so no single key is hot.  Choosing the maximum is
+    idempotent and order-free, so it also merges new versions into stored ones.
+    """
+    w = Window.partitionBy("contract", "log_s").orderBy(*version_order())
+    ranked = parsed.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def current_quotes(quotes: DataFrame) -> DataFrame:
+    """The current version of each readable (contract, log_s), with revised_at."""
+    p = parsed_quotes(quotes).where(F.col("log_s").isNotNull())
+    return pick_current(p).select("security", "contract", "log_s", *MEASURES, "revised_at")
 
 
 def daily_price_table(quotes: DataFrame) -> DataFrame:

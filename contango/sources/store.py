@@ -19,11 +19,12 @@ replaced.  Reads filter on partition columns, which Spark prunes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
+from contango.operators.joins import small_side
 from contango.session import new_run_dir
 
 PARTITIONS = {
@@ -31,6 +32,12 @@ PARTITIONS = {
     "bars": ("security", "granularity"),
     "daily_prices": ("security",),
     "ticks": ("security", "trade_date"),
+    # Tables kept current by the streams: partitioned by time, because late
+    # data only touches recent partitions and each micro-batch rewrites the
+    # partitions it touched.
+    "live_bars": ("log_s",),
+    "live_prices": ("log_month",),
+    "live_quarantine_quotes": ("batch_id",),
 }
 
 SORT_KEYS = {
@@ -38,6 +45,8 @@ SORT_KEYS = {
     "bars": ("contract", "bucket", "log_s"),
     "daily_prices": ("contract", "log_s"),
     "ticks": ("contract", "ts"),
+    "live_bars": ("contract", "granularity", "bucket"),
+    "live_prices": ("contract", "log_s"),
 }
 
 
@@ -122,6 +131,27 @@ class Store:
         staged = self.stage(table, df)
         self.write(table, staged, replace_partitions=partitions_only and table in PARTITIONS)
 
+    def merge(self, table: str, fresh: DataFrame, combine) -> None:
+        """Merge ``fresh`` rows into a partitioned ``table``, rewriting only touched partitions.
+
+        ``combine(current, fresh)`` receives the stored rows of the partitions
+        that ``fresh`` touches and the fresh rows (staged, so computed once)
+        and returns the new contents of those partitions.  Other partitions
+        are not read or written.  With the same stored table and the same
+        fresh rows the result is the same, so a replayed merge is harmless as
+        long as ``combine`` is idempotent.
+        """
+        staged = self.stage(f"{table}-fresh", fresh)
+        if staged.isEmpty():
+            return
+        if not self.exists(table):
+            self.write(table, staged)
+            return
+        parts = list(PARTITIONS[table])
+        touched = staged.select(*parts).distinct()
+        current = self.read(table).join(small_side(touched, "touched partitions"), parts, "left_semi")
+        self.replace(table, combine(current, staged).select(*staged.columns))
+
     def drop_staging(self) -> None:
         """Remove the staging folders this object made in this run."""
         jvm = self.spark.sparkContext._jvm
