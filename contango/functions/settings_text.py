@@ -73,12 +73,36 @@ def truthy(typed: Column) -> Column:
     )
 
 
+# The helpers below give single facts of a text's typing directly, without
+# building the typed struct: resolution applies them to several keys per
+# security, and small expressions keep analysis and code generation fast.
+
+
+def int_text(text) -> Column:
+    """The integer a text types to, else null (tuples are never integers)."""
+    t = _col(text)
+    return F.when(t.rlike(INT_PATTERN), F.trim(t).try_cast("bigint"))
+
+
+def truthy_text(text) -> Column:
+    """Truth of a setting text as typed: null if unset, ``None`` false, tuples true.
+
+    Equal to ``truthy(typed_value(text))``: a tuple always has at least one part.
+    """
+    t = _col(text)
+    return (
+        F.when(t.isNull(), F.lit(None).cast("boolean"))
+        .when(t.contains(":"), F.lit(True))
+        .when(t.rlike(INT_PATTERN), F.trim(t).try_cast("bigint") != 0)
+        .when(t == "True", F.lit(True))
+        .when(t.isin("False", "None"), F.lit(False))
+        .otherwise(F.length(t) > 0)
+    )
+
+
 def int_parts_in_range(text, low: int, high: int) -> Column:
     """Distinct integer parts of a ``:``-separated text with values in [low, high], in order."""
     t = _col(text)
-    parts = F.transform(F.split(t, ":", -1), _typed_scalar)
-    ints = F.transform(
-        F.filter(parts, lambda p: (p["kind"] == "int") & p["int_value"].between(low, high)),
-        lambda p: p["int_value"].cast("int"),
-    )
-    return F.array_distinct(ints)
+    ints = F.transform(F.split(t, ":", -1), lambda p: F.when(p.rlike(INT_PATTERN), F.trim(p).try_cast("bigint")))
+    kept = F.filter(ints, lambda x: x.between(low, high))
+    return F.array_distinct(F.transform(kept, lambda x: x.cast("int")))

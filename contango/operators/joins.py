@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` if it holds at most ``limit`` rows, else ``df`` unchanged.
 
-    The check runs a bounded count (``limit + 1`` rows at most are read past the
-    first partitions that suffice), so a large side is never pulled to the
-    driver to be measured.
+    The check runs a bounded count on the executors (nothing but the number
+    comes back to the driver).  The side is persisted first, so the rows that
+    were measured are the rows that are broadcast or joined, and its plan is
+    not run a second time.  ``what`` names the side in the job description.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    sc = kept.sparkSession.sparkContext
+    sc.setJobDescription(f"size check: {what}" if what else "size check")
+    try:
+        n = kept.limit(limit + 1).count()
+    finally:
+        sc.setJobDescription(None)
+    return F.broadcast(kept) if n <= limit else kept

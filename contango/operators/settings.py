@@ -9,12 +9,13 @@ is one broadcastable left join and no cross product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contango.functions.settings_text import truthy, typed_value
+from contango.functions.settings_text import int_text, truthy_text, typed_value
 from contango.functions.values import parse_iso_date
+from contango.operators.joins import small_side
 
 # Built-in defaults used when no stored setting decides.
 DEFAULT_GRANULARITIES = "15:120"
@@ -55,38 +56,42 @@ def typed_settings(settings: DataFrame) -> DataFrame:
 
 
 def _resolved_text(securities: DataFrame, settings: DataFrame, keys=RESOLVED_KEYS) -> DataFrame:
-    """Per security, the resolved text of each key (own row, else global row, else null)."""
+    """Per security, the resolved text of each key (own row, else global row, else null).
+
+    Own rows are widened to one row per security and joined to the catalog;
+    the global rows become one struct-valued scalar subquery, evaluated once.
+    """
+    wanted = settings.where(F.col("key").isin(*keys))
     own = (
-        settings.where(F.col("security").isNotNull() & F.col("key").isin(*keys))
+        wanted.where(F.col("security").isNotNull())
         .groupBy("security")
         .agg(*[F.max(F.when(F.col("key") == k, F.col("value"))).alias(f"_own_{k}") for k in keys])
     )
-    glob = settings.where(F.col("security").isNull())
-    out = securities.select("security").join(F.broadcast(own), "security", "left")
-    cols = [F.col("security")]
-    for k in keys:
-        g = glob.where(F.col("key") == k).select(F.max("value")).scalar()
-        cols.append(F.coalesce(F.col(f"_own_{k}"), g).alias(k))
-    return out.select(*cols)
-
-
-def _int_or(text: Column, default: int) -> Column:
-    tv = typed_value(text)
-    return F.coalesce(F.when(tv["kind"] == "int", tv["int_value"]), F.lit(default).cast("bigint"))
+    glob = (
+        wanted.where(F.col("security").isNull())
+        .agg(F.struct(*[F.max(F.when(F.col("key") == k, F.col("value"))).alias(k) for k in keys]).alias("g"))
+        .scalar()
+    )
+    out = securities.select("security").join(small_side(own, "own settings"), "security", "left")
+    out = out.withColumn("_global", glob)
+    return out.select("security", *[F.coalesce(F.col(f"_own_{k}"), F.col("_global")[k]).alias(k) for k in keys])
 
 
 def resolve_settings(securities: DataFrame, settings: DataFrame) -> DataFrame:
     """Every catalog security with its effective settings, typed."""
     r = _resolved_text(securities, settings)
-    intraday_typed = typed_value("intraday")
     return r.select(
         "security",
         F.coalesce("intraday_granularities", F.lit(DEFAULT_GRANULARITIES)).alias("intraday_granularities"),
-        _int_or(F.col("bdays_per_contract"), DEFAULT_BDAYS_PER_CONTRACT).alias("bdays_per_contract"),
-        _int_or(F.col("correction_days"), DEFAULT_CORRECTION_DAYS).alias("correction_days"),
-        F.coalesce(truthy(typed_value("blacklist")), F.lit(False)).alias("blacklist"),
-        F.coalesce(truthy(typed_value("intraday_blacklist")), F.lit(False)).alias("intraday_blacklist"),
-        F.when(intraday_typed["kind"] != "none", truthy(intraday_typed)).alias("intraday"),
+        F.coalesce(int_text("bdays_per_contract"), F.lit(DEFAULT_BDAYS_PER_CONTRACT).cast("bigint")).alias(
+            "bdays_per_contract"
+        ),
+        F.coalesce(int_text("correction_days"), F.lit(DEFAULT_CORRECTION_DAYS).cast("bigint")).alias(
+            "correction_days"
+        ),
+        F.coalesce(truthy_text("blacklist"), F.lit(False)).alias("blacklist"),
+        F.coalesce(truthy_text("intraday_blacklist"), F.lit(False)).alias("intraday_blacklist"),
+        F.when(F.col("intraday") != "None", truthy_text("intraday")).alias("intraday"),
         parse_iso_date("current_through").alias("current_through"),
     )
 

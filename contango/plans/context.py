@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from contango.operators import catalog, settings, windows
@@ -36,17 +37,21 @@ class Inputs:
     def settings(self) -> DataFrame:
         return self.table("settings", ["setting_id", "security", "key", "value"])
 
+    # The catalog dimensions below are small (one row per security or per
+    # contract) and feed several joins of a job, so each is persisted once
+    # instead of being recomputed by every plan that reads it.
+
     @cached_property
     def resolved(self) -> DataFrame:
-        return settings.resolve_settings(self.securities, self.settings)
+        return settings.resolve_settings(self.securities, self.settings).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def windows(self) -> DataFrame:
-        return windows.contract_windows(self.securities, self.resolved)
+        return windows.contract_windows(self.securities, self.resolved).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def lifetimes(self) -> DataFrame:
-        return catalog.explode_contracts(self.securities)
+        return catalog.explode_contracts(self.securities).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def bad_contracts(self) -> DataFrame:
