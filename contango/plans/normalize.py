@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,14 @@ class Normalized:
     def __init__(self, i: Inputs):
         self.i = i
         self.contracts, self.quarantine = feeds.load_contract_sheet(i.contract_sheet)
-        self.security_dim = normalize.build_security_dim(i.contract_sheet)
-        self.contract_dim = normalize.build_contract_dim(self.contracts, self.security_dim)
+
+    @cached_property
+    def security_dim(self) -> DataFrame:
+        return normalize.build_security_dim(self.i.contract_sheet)
+
+    @cached_property
+    def contract_dim(self) -> DataFrame:
+        return normalize.build_contract_dim(self.contracts, self.security_dim)
 
     @property
     def fact(self) -> DataFrame:
@@ -30,6 +38,26 @@ class Normalized:
     def view(self) -> DataFrame:
         return normalize.prices_view(self.fact, self.contract_dim, self.security_dim)
 
+    @property
+    def priced_contracts(self) -> DataFrame:
+        """Fact rows by symbol, without ids: (contract, security, log_s, close).
+
+        Every loaded contract has a security, so the fact holds exactly the
+        current quotes of loaded contracts.  The stitches need no dense ids,
+        and numbering rows is the costly part of the fact, so they read this
+        instead of the view.
+        """
+        loaded = self.contracts.select("contract", "security")
+        q = self.i.current_quotes.select("contract", "log_s", "close")
+        return q.join(small_side(loaded, "loaded contracts"), "contract", "inner")
+
+    @property
+    def priced_ids(self) -> DataFrame:
+        """Fact rows keyed by contract id, without the price id: (contract_id, log_s, close)."""
+        ids = self.contract_dim.select("contract", "contract_id")
+        q = self.i.current_quotes.select("contract", "log_s", "close")
+        return q.join(small_side(ids, "contract dimension"), "contract", "inner").drop("contract")
+
 
 def load_contract_sheet_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Write the clean contracts table and the quarantine of conflicting contracts; return the table."""
@@ -69,7 +97,7 @@ def stitch_contracts_job(spark: SparkSession, base: str) -> DataFrame:
     """Closes inside the given roll windows, by symbol, ordered by date then contract."""
     i = Inputs(spark, base)
     n = Normalized(i)
-    rows = continuous.stitch(n.view, i.table("roll_windows"), key="contract")
+    rows = continuous.stitch(n.priced_contracts, i.table("roll_windows"), key="contract")
     return rows.select("log_s", "contract", "close").orderBy("log_s", "contract")
 
 
@@ -79,7 +107,7 @@ def stitch_contracts_by_id_job(spark: SparkSession, base: str) -> DataFrame:
     n = Normalized(i)
     ids = n.contract_dim.select("contract", "contract_id")
     sched = i.table("roll_windows").join(small_side(ids, "contract dimension"), "contract", "inner")
-    rows = continuous.stitch(n.fact, sched.drop("contract"), key="contract_id")
+    rows = continuous.stitch(n.priced_ids, sched.drop("contract"), key="contract_id")
     return rows.select("log_s", "contract_id", "close").orderBy("log_s", "contract_id")
 
 
@@ -92,7 +120,7 @@ def continuous_series_job(spark: SparkSession, base: str) -> DataFrame:
     """Each security's long close series from the schedule built from expiries."""
     n = Normalized(Inputs(spark, base))
     sched = continuous.roll_schedule(n.contracts)
-    rows = continuous.stitch(n.view, sched.drop("security"), key="contract")
+    rows = continuous.stitch(n.priced_contracts, sched.drop("security"), key="contract")
     return rows.select("security", "log_s", "contract", "close").orderBy("security", "log_s", "contract")
 
 
