@@ -31,6 +31,11 @@ def load_daily_quotes_job(spark: SparkSession, base: str, store: Store | None =
     )
 
 
+def quarantined_quotes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Quote rows whose trading date is not a valid YYYY-MM-DD date, as the daily load sets them aside."""
+    return feeds.unreadable_quotes(Inputs(spark, base).quotes)
+
+
 def price_key_violations_job(spark: SparkSession, base: str) -> DataFrame:
     """(contract, log_s) pairs of the quotes that occur more than once."""
     return feeds.price_key_violations(Inputs(spark, base).quotes)
@@ -135,3 +140,10 @@ SELECT contract, log_s, count(*) AS n_rows,
        max(revised_at) AS latest_revised_at
 FROM q GROUP BY contract, log_s HAVING count(*) > 1
 """
+
+# Quote rows whose trading date cannot be read.
+QUARANTINED_QUOTES_SQL = """
+SELECT * FROM daily_quotes
+WHERE NOT coalesce(regexp_full_match(log_s, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   AND try_strptime(log_s, '%Y-%m-%d') IS NOT NULL, false)
+"""

@@ -68,6 +68,11 @@ def load_contract_sheet_job(spark: SparkSession, base: str, store: Store | None
     return store.read("contracts").select("contract", "security", "expiration", "inception")
 
 
+def quarantined_contracts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every sheet row of a contract whose rows disagree, as the contract load sets them aside."""
+    return Normalized(Inputs(spark, base)).quarantine
+
+
 def contract_key_violations_job(spark: SparkSession, base: str) -> DataFrame:
     """Sheet contracts occurring in more than one row, with row and version counts."""
     return feeds.contract_key_violations(Inputs(spark, base).contract_sheet)
@@ -220,3 +225,9 @@ SELECT security, log_s, contract, close FROM prices_view p
 WHERE EXISTS (SELECT 1 FROM schedule w WHERE w.contract = p.contract AND p.log_s BETWEEN w.from_date AND w.to_date)
 """
 )
+
+# Sheet rows of contracts with two or more versions.
+QUARANTINED_CONTRACTS_SQL = "WITH " + _SHEET_CTE + """
+SELECT * FROM contract_sheet s
+WHERE s.contract IN (SELECT contract FROM versions GROUP BY contract HAVING count(*) > 1)
+"""
