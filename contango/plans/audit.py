@@ -64,7 +64,7 @@ def default_lifetimes_job(spark: SparkSession, base: str) -> DataFrame:
     return catalog.default_lifetimes(i.lifetimes, i.as_of)
 
 
-_LIFETIMES_CTE = f"""
+LIFETIMES_CTE = f"""
 entries AS (
   SELECT security, e.contract AS contract, e.expiry AS expiry, inception_map,
          row_number() OVER (PARTITION BY security, e.contract ORDER BY pos) AS rn
@@ -128,7 +128,7 @@ missing AS (
     WHERE NOT EXISTS (SELECT 1 FROM aligned a WHERE a.contract = l.contract)
 )"""
 
-_AUDIT = "WITH " + CURRENT_QUOTES_CTE + "," + _LIFETIMES_CTE
+_AUDIT = "WITH " + CURRENT_QUOTES_CTE + "," + LIFETIMES_CTE
 
 
 def _one(finding: str) -> str:
@@ -150,9 +150,9 @@ SELECT security, contract, finding, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) F
 """
 )
 DEFAULT_LIFETIMES_SQL = (
-    "WITH " + CURRENT_QUOTES_CTE + "," + _LIFETIMES_CTE
+    "WITH " + CURRENT_QUOTES_CTE + "," + LIFETIMES_CTE
     + "\nSELECT security, contract, expiry, inception, expiry_missing, inception_missing FROM defaulted"
 )
 EXPLODE_CONTRACTS_SQL = (
-    "WITH " + CURRENT_QUOTES_CTE + "," + _LIFETIMES_CTE + "\nSELECT security, contract, expiry, inception FROM lifetimes"
+    "WITH " + CURRENT_QUOTES_CTE + "," + LIFETIMES_CTE + "\nSELECT security, contract, expiry, inception FROM lifetimes"
 )

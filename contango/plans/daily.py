@@ -11,7 +11,13 @@ from contango.operators import closes, settings
 from contango.operators.catalog import drop_bad_contracts
 from contango.operators.joins import small_side
 from contango.plans.context import Inputs
-from contango.plans.sqltext import CURRENT_QUOTES_CTE, windows_cte
+from contango.plans.sqltext import (
+    CURRENT_QUOTES_CTE,
+    UNIVERSE_CTE,
+    clean_closes_cte,
+    close_store_cte,
+    windows_cte,
+)
 from contango.sources import feeds
 from contango.sources.store import Store
 
@@ -147,3 +153,11 @@ SELECT * FROM daily_quotes
 WHERE NOT coalesce(regexp_full_match(log_s, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                    AND try_strptime(log_s, '%Y-%m-%d') IS NOT NULL, false)
 """
+
+# Clean closes, retention windows, the universe and the close store, as CTEs.
+CLOSE_STORE_CTES = (
+    CURRENT_QUOTES_CTE + "," + windows_cte() + "," + clean_closes_cte() + "," + UNIVERSE_CTE + "," + close_store_cte()
+)
+
+# The daily close store.
+DAILY_CLOSE_STORE_SQL = "WITH " + CLOSE_STORE_CTES + "\nSELECT security, contract, log_s, close FROM close_store"

@@ -92,10 +92,9 @@ INTRADAY_BARS_SQL = (
     "WITH " + CLEAN_TICKS_CTE + _bars_sql("clean_ticks", "CROSS JOIN (SELECT 15 AS granularity) g")
 )
 
-# Bars at each security's granularities from clean prints inside retention windows.
-MULTI_GRANULARITY_BARS_SQL = (
-    "WITH "
-    + CLEAN_TICKS_CTE
+# Granularities per security and clean prints inside retention windows.
+_WINDOWED_CTES = (
+    CLEAN_TICKS_CTE
     + ","
     + windows_cte()
     + """,
@@ -116,5 +115,53 @@ in_windows AS (
   WHERE EXISTS (SELECT 1 FROM windows w WHERE w.contract = t.contract
                 AND CAST(timezone('UTC', t.ts) AS DATE) BETWEEN w.start_date AND w.end_date)
 )"""
-    + _bars_sql("in_windows", "JOIN grans g ON g.security = t.security")
 )
+
+# Bars at each security's granularities, as a CTE named mg_bars.
+MULTI_BARS_CTES = _WINDOWED_CTES + ",\nmg_bars AS (" + _bars_sql("in_windows", "JOIN grans g ON g.security = t.security") + ")"
+
+# Bars at each security's granularities from clean prints inside retention windows.
+MULTI_GRANULARITY_BARS_SQL = "WITH " + MULTI_BARS_CTES + "\nSELECT * FROM mg_bars"
+
+# Clean prints.
+CLEAN_TICKS_SQL = "WITH " + CLEAN_TICKS_CTE + "\nSELECT * FROM clean_ticks"
+
+# Each clean print's date, minute of day and bucket at 15 and 120 minutes.
+TICK_TIME_BUCKETS_SQL = (
+    "WITH "
+    + CLEAN_TICKS_CTE
+    + f"""
+SELECT tick_id, CAST(g AS INTEGER) AS granularity, CAST({utc_ts('ts')} AS DATE) AS log_s,
+       CAST(hour({utc_ts('ts')}) * 60 + minute({utc_ts('ts')}) AS INTEGER) AS minute_of_day,
+       CAST((hour({utc_ts('ts')}) * 60 + minute({utc_ts('ts')})) // g AS INTEGER) AS bucket,
+       CAST((hour({utc_ts('ts')}) * 60 + minute({utc_ts('ts')})) // g * g AS INTEGER) AS start_minute
+FROM clean_ticks CROSS JOIN (VALUES (15), (120)) v(g)
+"""
+)
+
+# Retention windows.
+CONTRACT_WINDOWS_SQL = "WITH " + windows_cte() + "\nSELECT security, contract, expiry, start_date, end_date FROM windows"
+
+# Clean prints inside their contract's window.
+TICKS_IN_WINDOWS_SQL = "WITH " + _WINDOWED_CTES + "\nSELECT * FROM in_windows"
+
+# The hot contract's 15 minute vwap and volume per bucket and date.
+BUCKET_VWAP_SERIES_SQL = (
+    "WITH "
+    + CLEAN_TICKS_CTE
+    + ", b AS ("
+    + _bars_sql("clean_ticks", "CROSS JOIN (SELECT 15 AS granularity) g")
+    + ")\nSELECT bucket, start_minute, log_s, vwap, volume FROM b WHERE contract = 'ZVXG27_COMDTY'"
+)
+
+# Bars at 15 and 120 minutes over all clean prints: what the print stream ends with.
+STREAMING_INTRADAY_BARS_SQL = (
+    "WITH " + CLEAN_TICKS_CTE + _bars_sql("clean_ticks", "CROSS JOIN (VALUES (15), (120)) g(granularity)")
+)
+
+# One security's prints over 2026-11-02 .. 2026-11-07 (exclusive).
+SCAN_TICKS_SQL = """
+SELECT DISTINCT tick_id, contract, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, volume
+FROM ticks
+WHERE security = 'ZVX_COMDTY' AND ts >= TIMESTAMPTZ '2026-11-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-11-07 00:00:00+00'
+"""

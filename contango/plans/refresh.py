@@ -22,7 +22,9 @@ from contango.operators import catalog, refresh, settings
 from contango.operators.joins import small_side
 from contango.plans.context import DEFAULT_AS_OF, Inputs
 from contango.plans.daily import tradable_closes
-from contango.plans.series import securities_with_bars, store_bars
+from contango.plans.series import BAR_STORE_CTES, securities_with_bars, store_bars
+from contango.plans.daily import CLOSE_STORE_CTES
+from contango.plans.sqltext import REFRESH_CTE
 from contango.sources.store import Store
 
 PROGRESS_SCHEMA = T.StructType(
@@ -188,3 +190,52 @@ def update_store_job(spark: SparkSession, base: str) -> DataFrame:
     store = Store.fresh(spark)
     out = Refresh(spark, base, store).run()
     return out
+
+
+STALE_SECURITIES_SQL = "WITH " + CLOSE_STORE_CTES + REFRESH_CTE + "\nSELECT security, current_through FROM stale"
+
+REFRESH_PLAN_SQL = (
+    "WITH " + CLOSE_STORE_CTES + REFRESH_CTE + "\nSELECT security, contract, start_date, end_date, threshold FROM plan"
+)
+
+CONTRACT_SECURITY_MAP_SQL = (
+    "WITH "
+    + CLOSE_STORE_CTES
+    + REFRESH_CTE
+    + """
+SELECT contract, max(security) AS security FROM (
+  SELECT security, contract FROM (
+    SELECT security, x.contract AS contract,
+           row_number() OVER (PARTITION BY security, x.contract ORDER BY pos) AS rn
+    FROM (SELECT security, unnest(expiry_map) AS x, generate_subscripts(expiry_map, 1) AS pos FROM securities)
+  ) WHERE rn = 1
+) c
+WHERE security IN (SELECT security FROM stale)
+  AND contract NOT IN (SELECT contract FROM bad_contracts WHERE contract IS NOT NULL)
+GROUP BY contract
+"""
+)
+
+UPDATE_STORE_SQL = (
+    "WITH "
+    + CLOSE_STORE_CTES
+    + REFRESH_CTE
+    + """
+SELECT security, contract, log_s, close FROM close_store c
+WHERE EXISTS (SELECT 1 FROM plan p WHERE p.security = c.security AND p.contract = c.contract)
+"""
+)
+
+ADVANCE_PROGRESS_SQL = (
+    "WITH "
+    + BAR_STORE_CTES
+    + REFRESH_CTE
+    + """
+SELECT r.security,
+       CASE WHEN s.security IS NOT NULL THEN DATE '2026-11-30' ELSE r.current_through END AS current_through,
+       CASE WHEN s.security IS NOT NULL AND h.security IS NOT NULL THEN true ELSE r.intraday END AS intraday
+FROM resolved r
+LEFT JOIN stale s ON s.security = r.security
+LEFT JOIN (SELECT DISTINCT security FROM bar_store) h ON h.security = r.security
+"""
+)

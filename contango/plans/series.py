@@ -10,7 +10,9 @@ from contango.operators import bars, catalog, reshape, settings
 from contango.operators.joins import small_side
 from contango.operators.windows import ticks_in_windows
 from contango.plans.context import Inputs
-from contango.plans.daily import tradable_closes
+from contango.plans.daily import CLOSE_STORE_CTES, tradable_closes
+from contango.plans.intraday import MULTI_BARS_CTES
+from contango.plans.sqltext import UNIVERSE_CTE
 from contango.sources import feeds
 from contango.sources.store import Store
 
@@ -130,3 +132,83 @@ def pack_bars_job(spark: SparkSession, base: str) -> DataFrame:
         ["vwap", "twap", "volume"],
         ["vwaps", "twaps", "volumes"],
     )
+
+
+# Bars of kept, eligible securities and non-excluded contracts, as a CTE named bar_store.
+BAR_STORE_CTES = (
+    MULTI_BARS_CTES
+    + ","
+    + UNIVERSE_CTE
+    + """,
+bar_store AS (
+  SELECT * FROM mg_bars
+  WHERE security IN (SELECT security FROM kept) AND security IN (SELECT security FROM eligible)
+    AND contract NOT IN (SELECT contract FROM bad_contracts WHERE contract IS NOT NULL)
+)"""
+)
+
+# The bar store.
+BAR_STORE_SQL = "WITH " + BAR_STORE_CTES + "\nSELECT * FROM bar_store"
+
+# The tick table: one row per print, NaN read as null.
+LOAD_TICKS_SQL = """
+SELECT DISTINCT tick_id, security, contract, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+       volume, ingest_ts
+FROM ticks
+"""
+
+# One stored series field.
+READ_SERIES_SQL = "SELECT log_s, value FROM series_values WHERE series_key = 'ZVX_COMDTY:FRONT:V1' AND field = 'return'"
+
+# The close store with a row for every calendar day of each contract's span.
+_DENSE_CTE = """,
+spans AS (SELECT contract, min(log_s) AS lo, max(log_s) AS hi FROM close_store GROUP BY contract),
+days AS (
+  SELECT contract, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+         AS log_s
+  FROM spans
+),
+dense AS (
+  SELECT last_value(o.security IGNORE NULLS) OVER (
+           PARTITION BY d.contract ORDER BY d.log_s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS security,
+         d.contract, d.log_s, o.close
+  FROM days d LEFT JOIN close_store o ON o.contract = d.contract AND o.log_s = d.log_s
+)"""
+
+DENSIFY_SERIES_SQL = "WITH " + CLOSE_STORE_CTES + _DENSE_CTE + "\nSELECT security, contract, log_s, close FROM dense"
+
+UNPACK_SERIES_SQL = DENSIFY_SERIES_SQL
+
+# Each contract's closes as a first date plus one slot per calendar day.
+PACK_SERIES_SQL = (
+    "WITH "
+    + CLOSE_STORE_CTES
+    + _DENSE_CTE
+    + """
+SELECT security, contract, min(log_s) AS first_date, list(close ORDER BY log_s) AS closes
+FROM dense GROUP BY security, contract
+"""
+)
+
+# Each bar series as a first date plus daily arrays.
+PACK_BARS_SQL = (
+    "WITH "
+    + BAR_STORE_CTES
+    + """,
+bspans AS (
+  SELECT security, contract, granularity, bucket, min(log_s) AS lo, max(log_s) AS hi
+  FROM bar_store GROUP BY security, contract, granularity, bucket
+),
+bar_days AS (
+  SELECT security, contract, granularity, bucket,
+         CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS log_s
+  FROM bspans
+)
+SELECT d.security, d.contract, d.granularity, d.bucket, min(d.log_s) AS first_date,
+       list(b.vwap ORDER BY d.log_s) AS vwaps, list(b.twap ORDER BY d.log_s) AS twaps,
+       list(b.volume ORDER BY d.log_s) AS volumes
+FROM bar_days d LEFT JOIN bar_store b
+  ON b.contract = d.contract AND b.granularity = d.granularity AND b.bucket = d.bucket AND b.log_s = d.log_s
+GROUP BY d.security, d.contract, d.granularity, d.bucket
+"""
+)

@@ -25,8 +25,10 @@ def _cell(v):
         return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, np.ma.MaskedArray):
+        return tuple(_cell(x) for x in v.tolist())
     if isinstance(v, np.ndarray):
-        return tuple(_cell(x) for x in v)
+        return _cell(v.item()) if v.ndim == 0 else tuple(_cell(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_cell(x) for x in v)
     if isinstance(v, dict):
