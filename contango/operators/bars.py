@@ -29,13 +29,13 @@ BAR_COLUMNS = (
 )
 
 
-def _bar_aggregates() -> list[Column]:
+def _sums() -> list[Column]:
     v, w = F.col("value"), F.col("volume")
     return [
-        F.min("security").alias("security"),
-        F.avg(v).alias("twap"),
-        F.try_divide(F.sum(v * w), F.sum(w)).alias("vwap"),
-        F.sum(w).cast("long").alias("volume"),
+        F.count(v).alias("_n"),
+        F.sum(v).alias("_sv"),
+        F.sum(v * w).alias("_svw"),
+        F.sum(w).alias("_sw"),
     ]
 
 
@@ -59,9 +59,21 @@ def bucketed(ticks: DataFrame) -> DataFrame:
 
 
 def aggregate_bars(expanded: DataFrame) -> DataFrame:
-    """Bars from prints that already carry a ``granularity`` column."""
-    b = bucketed(expanded)
-    out = b.groupBy(*BAR_KEY, "start_minute").agg(*_bar_aggregates())
+    """Bars from prints that already carry a ``granularity`` column.
+
+    The prints are first summed per bar and security: numeric sums only, so
+    the aggregation is hash based and runs map-side before the shuffle.  A
+    second, bar-sized aggregation takes the smallest security of a bar (a
+    contract's prints normally carry one) and divides the sums.
+    """
+    keys = [*BAR_KEY, "start_minute"]
+    per_security = bucketed(expanded).groupBy(*keys, "security").agg(*_sums())
+    out = per_security.groupBy(*keys).agg(
+        F.min("security").alias("security"),
+        F.try_divide(F.sum("_sv"), F.sum("_n")).alias("twap"),
+        F.try_divide(F.sum("_svw"), F.sum("_sw")).alias("vwap"),
+        F.sum("_sw").cast("long").alias("volume"),
+    )
     return out.select(*BAR_COLUMNS)
 
 

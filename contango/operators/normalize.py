@@ -17,20 +17,36 @@ from contango.operators.joins import small_side
 MEASURES = ("open", "close", "volume", "high", "low", "open_interest")
 
 
+def _running_offsets(counts: DataFrame, names: list[str]) -> DataFrame:
+    """Rows before each block: a running sum of block sizes in block order.
+
+    The first block column is a dimension key (a security or a contract), so
+    the one window without a partition runs over one row per key; offsets
+    inside a key run partitioned by that key.
+    """
+    head, rest = names[0], names[1:]
+    everything_before = Window.orderBy(head).rowsBetween(Window.unboundedPreceding, 0)
+    if not rest:
+        return counts.select(head, (F.sum("count").over(everything_before) - F.col("count")).alias("_offset"))
+    per_head = counts.groupBy(head).agg(F.sum("count").alias("_n"))
+    head_offsets = per_head.select(head, (F.sum("_n").over(everything_before) - F.col("_n")).alias("_head_offset"))
+    inside = Window.partitionBy(head).orderBy(*rest).rowsBetween(Window.unboundedPreceding, 0)
+    within = counts.select(*names, (F.sum("count").over(inside) - F.col("count")).alias("_within"))
+    j = within.join(small_side(head_offsets, "key offsets"), head, "inner")
+    return j.select(*names, (F.col("_head_offset") + F.col("_within")).alias("_offset"))
+
+
 def dense_ids(df: DataFrame, id_col: str, blocks: list[Column], order: list[Column]) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n by ``blocks`` then ``order``.
 
     ``blocks`` must be a coarsening of the order: sorting by the block columns
-    then by ``order`` must equal the wanted global order.
+    then by ``order`` must equal the wanted global order.  Rows are numbered
+    inside their block (a shuffle by block), and each block adds the number
+    of rows in the blocks before it.
     """
     names = [f"_b{i}" for i in range(len(blocks))]
     b = df.select("*", *[c.alias(n) for c, n in zip(blocks, names)])
-    counts = b.groupBy(*names).count()
-    offsets = counts.select(
-        *names,
-        (F.sum("count").over(Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, 0)) - F.col("count"))
-        .alias("_offset"),
-    )
+    offsets = _running_offsets(b.groupBy(*names).count(), names)
     local = F.row_number().over(Window.partitionBy(*names).orderBy(*order))
     numbered = b.join(small_side(offsets, "block offsets"), names, "inner").withColumn(
         id_col, (F.col("_offset") + local).cast("long")

@@ -65,10 +65,29 @@ def in_windows(
     return j.select(*cols)
 
 
+def window_time_range(windows: DataFrame):
+    """(first start_date, last end_date) over all windows, or None without windows.
+
+    Two dates come back to the driver.
+    """
+    lo, hi = windows.agg(F.min("start_date"), F.max("end_date")).first()
+    return None if lo is None else (lo, hi)
+
+
 def ticks_in_windows(clean: DataFrame, windows: DataFrame) -> DataFrame:
     """Clean prints with start_date 00:00 <= ts < end_date + 1 day 00:00 UTC.
 
-    That is, the UTC trade date lies within the window: the whole end day counts.
+    That is, the UTC trade date lies within the window: the whole end day
+    counts.  The overall time range of the windows is also applied as literal
+    bounds on ``ts``, which reach the Parquet scan and skip row groups outside
+    every window (for instance all history older than a refresh plan).
     """
-    t = clean.withColumn("_log_s", utc_date("ts"))
+    span = window_time_range(windows)
+    if span is None:
+        return clean.limit(0)
+    lo, hi = span
+    start = dt.datetime.combine(lo, dt.time(), tzinfo=dt.timezone.utc)
+    end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    t = clean.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    t = t.withColumn("_log_s", utc_date("ts"))
     return in_windows(t, windows, "_log_s").drop("_log_s")

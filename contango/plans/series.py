@@ -24,14 +24,16 @@ def eligible_securities(i: Inputs) -> DataFrame:
     return kept.join(eligible.select("security"), "security", "left_semi")
 
 
-def storable_ticks(i: Inputs, contracts: DataFrame | None = None) -> DataFrame:
+def storable_ticks(i: Inputs, contracts: DataFrame | None = None, prints: DataFrame | None = None) -> DataFrame:
     """Clean prints of eligible securities and non-excluded contracts inside retention windows.
 
     ``contracts`` (a frame with a ``contract`` column) further limits the
     prints to those contracts.  The small filters are applied before the
-    window join, so excluded prints never reach the aggregation.
+    window join, so excluded prints never reach the aggregation.  ``prints``
+    replaces the clean prints (for checks that do not need replays removed).
     """
-    t = i.clean_ticks.join(small_side(eligible_securities(i), "eligible securities"), "security", "left_semi")
+    t = i.clean_ticks if prints is None else prints
+    t = t.join(small_side(eligible_securities(i), "eligible securities"), "security", "left_semi")
     t = catalog.drop_bad_contracts(t, i.bad_contracts)
     if contracts is not None:
         t = t.join(small_side(contracts.select("contract").distinct(), "contracts"), "contract", "left_semi")
@@ -47,12 +49,13 @@ def securities_with_bars(i: Inputs) -> DataFrame:
     """Securities for which the bar store holds at least one bar.
 
     A security has bars when one of its storable prints falls in a window and
-    its configured granularity list is not empty; this is decided without
-    building the bars (a map-side distinct over the prints).
+    its configured granularity list is not empty.  A replayed print changes
+    nothing here, so replays are not removed, and the distinct runs map-side:
+    no print is shuffled, only one row per security per task.
     """
     lists = bars.granularity_lists(i.resolved).where(F.size("granularities") > 0).select("security")
-    t = storable_ticks(i).select("security").join(small_side(lists, "granularity lists"), "security", "left_semi")
-    return t.distinct()
+    t = storable_ticks(i, prints=feeds.priced_ticks(i.ticks)).select("security")
+    return t.join(small_side(lists, "granularity lists"), "security", "left_semi").distinct()
 
 
 def bar_store_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:

@@ -80,10 +80,15 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def priced_ticks(ticks: DataFrame) -> DataFrame:
+    """Prints with a price (NaN read as missing), replays not yet removed; zeros stay."""
+    t = ticks.select("tick_id", "security", "contract", "ts", nan_to_null("value").alias("value"), "volume")
+    return t.where(F.col("value").isNotNull())
+
+
 def clean_ticks(ticks: DataFrame) -> DataFrame:
     """Prints usable for bars: one per tick_id, missing or NaN prices removed; zeros stay."""
-    t = ticks.select("tick_id", "security", "contract", "ts", nan_to_null("value").alias("value"), "volume")
-    return t.where(F.col("value").isNotNull()).distinct()
+    return priced_ticks(ticks).distinct()
 
 
 def scan_ticks(ticks: DataFrame, start, end, security=None, contracts=None) -> DataFrame:
