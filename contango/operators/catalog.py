@@ -108,13 +108,25 @@ def securities_snapshot(securities: DataFrame) -> DataFrame:
     )
 
 
-def default_lifetimes(lifetimes: DataFrame, as_of: dt.date, history_start: dt.date = HISTORY_START) -> DataFrame:
-    """Fill missing lifetimes for the audit: expiry becomes ``as_of``, inception the history start."""
+# Business days of a contract's listed life assumed when its inception is guessed.
+GUESSED_LIFE_BDAYS = 1820
+
+
+def default_lifetimes(
+    lifetimes: DataFrame, as_of: dt.date, history_start: dt.date = HISTORY_START, guess_inception: bool = False
+) -> DataFrame:
+    """Fill missing lifetimes for the audit: expiry becomes ``as_of``, inception the history start.
+
+    With ``guess_inception`` a missing inception is instead the (filled) expiry
+    moved back ``GUESSED_LIFE_BDAYS`` business days.
+    """
+    expiry = F.coalesce("expiry", F.lit(as_of))
+    fallback = add_business_days(expiry, -GUESSED_LIFE_BDAYS) if guess_inception else F.lit(history_start)
     return lifetimes.select(
         "security",
         "contract",
-        F.coalesce("expiry", F.lit(as_of)).alias("expiry"),
-        F.coalesce("inception", F.lit(history_start)).alias("inception"),
+        expiry.alias("expiry"),
+        F.coalesce(F.col("inception"), fallback).alias("inception"),
         F.col("expiry").isNull().alias("expiry_missing"),
         F.col("inception").isNull().alias("inception_missing"),
     )

@@ -89,3 +89,18 @@ def prices_view(fact: DataFrame, contract_dim: DataFrame, security_dim: DataFram
         small_side(security_dim, "security dimension"), "security_id", "inner"
     )
     return j.select("security", "contract", "price_id", "contract_id", "log_s", *MEASURES)
+
+
+def key_violations(df: DataFrame, keys) -> DataFrame:
+    """Rows of a table that break a unique, not-null key: one row per offending key value.
+
+    ``n_rows`` counts the rows holding that key value (null equal to null);
+    ``has_null`` marks a key with a missing part.  Keys that occur once and
+    are complete give no row.  One aggregation with map-side partial counts.
+    """
+    keys = list(keys)
+    counted = df.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    return counted.select(*keys, "n_rows", has_null.alias("has_null")).where((F.col("n_rows") > 1) | F.col("has_null"))

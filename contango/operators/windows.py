@@ -40,27 +40,38 @@ def contract_windows(
 
 
 def in_windows(
-    facts: DataFrame, windows: DataFrame, date_col: str, key: str = "contract", window_security: str | None = None
+    facts: DataFrame,
+    windows: DataFrame,
+    date_col: str | None,
+    key: str = "contract",
+    window_security: str | None = None,
+    covers=None,
 ) -> DataFrame:
-    """Rows of ``facts`` whose ``date_col`` lies in some window of their ``key``, each kept once.
+    """Rows of ``facts`` covered by some window of their ``key``, each kept once.
 
-    The windows are collapsed to one row per key holding an array of
+    A window covers a row when ``date_col`` lies in [start_date, end_date], or
+    when ``covers(window)`` is true (a function of the window struct).  The
+    windows are collapsed to one row per key holding an array of
     (security, start, end) sorted by security, broadcast after a size check,
     and equi-joined on the key; a row survives if any of its key's windows
-    covers the date.  The fact side is never shuffled (a hot contract causes
-    no skew) and a row covered by several windows is still returned once.
-    With ``window_security`` set, that column receives the security of the
-    first covering window.
+    covers it.  The fact side is never shuffled (a hot contract causes no
+    skew) and a row covered by several windows is still returned once.  With
+    ``window_security`` set, that column receives the security of the first
+    covering window.
     """
+    if covers is None:
+        d = F.col(date_col)
+
+        def covers(w):
+            return d.between(w["start_date"], w["end_date"])
+
     per_key = windows.groupBy(F.col(key).alias("_wkey")).agg(
         F.array_sort(F.collect_list(F.struct("security", "start_date", "end_date"))).alias("_w")
     )
     j = facts.join(small_side(per_key, "windows"), F.col(key) == F.col("_wkey"), "inner")
-    d = F.col(date_col)
-    covering = F.filter("_w", lambda w: d.between(w["start_date"], w["end_date"]))
-    j = j.where(F.exists("_w", lambda w: d.between(w["start_date"], w["end_date"])))
+    j = j.where(F.exists("_w", covers))
     if window_security is not None:
-        j = j.withColumn(window_security, F.try_element_at(covering, F.lit(1))["security"])
+        j = j.withColumn(window_security, F.try_element_at(F.filter("_w", covers), F.lit(1))["security"])
     cols = list(facts.columns) + ([window_security] if window_security and window_security not in facts.columns else [])
     return j.select(*cols)
 
@@ -74,14 +85,25 @@ def window_time_range(windows: DataFrame):
     return None if lo is None else (lo, hi)
 
 
-def ticks_in_windows(clean: DataFrame, windows: DataFrame) -> DataFrame:
-    """Clean prints with start_date 00:00 <= ts < end_date + 1 day 00:00 UTC.
+def _utc_midnight(date_col):
+    """00:00 UTC of a date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(date_col).cast("long") * 86400)
+
 
-    That is, the UTC trade date lies within the window: the whole end day
-    counts.  The overall time range of the windows is also applied as literal
-    bounds on ``ts``, which reach the Parquet scan and skip row groups outside
-    every window (for instance all history older than a refresh plan).
+def ticks_in_windows(clean: DataFrame, windows: DataFrame, end_bound: str = "day") -> DataFrame:
+    """Clean prints inside their contract's window.
+
+    ``end_bound="day"``: start_date 00:00 <= ts < end_date + 1 day 00:00 UTC,
+    that is the UTC trade date lies within the window and the whole end day
+    counts.  ``end_bound="midnight"``: start_date 00:00 <= ts <= end_date
+    00:00 UTC, so of the end day only its first instant counts.
+
+    The overall time range of the windows is also applied as literal bounds
+    on ``ts``, which reach the Parquet scan and skip row groups outside every
+    window (for instance all history older than a refresh plan).
     """
+    if end_bound not in ("day", "midnight"):
+        raise ValueError(f"end_bound must be 'day' or 'midnight', not {end_bound!r}")
     span = window_time_range(windows)
     if span is None:
         return clean.limit(0)
@@ -89,5 +111,10 @@ def ticks_in_windows(clean: DataFrame, windows: DataFrame) -> DataFrame:
     start = dt.datetime.combine(lo, dt.time(), tzinfo=dt.timezone.utc)
     end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     t = clean.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
-    t = t.withColumn("_log_s", utc_date("ts"))
-    return in_windows(t, windows, "_log_s").drop("_log_s")
+    if end_bound == "day":
+        t = t.withColumn("_log_s", utc_date("ts"))
+        return in_windows(t, windows, "_log_s").drop("_log_s")
+    ts = F.col("ts")
+    return in_windows(
+        t, windows, None, covers=lambda w: (ts >= _utc_midnight(w["start_date"])) & (ts <= _utc_midnight(w["end_date"]))
+    )

@@ -15,6 +15,7 @@ from contango.plans.intraday import MULTI_BARS_CTES
 from contango.plans.sqltext import UNIVERSE_CTE
 from contango.sources import feeds
 from contango.sources.store import Store
+from contango.sources.tables import read_series
 
 
 def eligible_securities(i: Inputs) -> DataFrame:
@@ -79,8 +80,7 @@ def read_series_job(
     spark: SparkSession, base: str, series_key: str = "ZVX_COMDTY:FRONT:V1", field: str = "return"
 ) -> DataFrame:
     """One stored derived series field as a dated series (filters reach the scan)."""
-    s = Inputs(spark, base).table("series_values")
-    return s.where((F.col("series_key") == series_key) & (F.col("field") == field)).select("log_s", "value")
+    return read_series(Inputs(spark, base).table("series_values"), series_key, field)
 
 
 def read_store(store: Store, table: str, security=None, contract=None, granularity=None, bucket=None, columns=None):

@@ -7,6 +7,7 @@ and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "securities",
@@ -45,3 +46,13 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def read_series(series_values: DataFrame, series_key: str, field: str = "return") -> DataFrame:
+    """One stored derived series field as (log_s, value); key and field match exactly.
+
+    Both filters are literals on the scanned table, so they reach Parquet.
+    """
+    return series_values.where((F.col("series_key") == series_key) & (F.col("field") == field)).select(
+        "log_s", "value"
+    )
