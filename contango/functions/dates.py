@@ -5,7 +5,7 @@ by n business days first rolls a Saturday or Sunday forward to Monday, then
 moves n weekdays; n = 0 therefore coerces a date onto a business day.
 
 The shift is closed-form integer arithmetic (no UDF, no calendar table): count
-the business days since a reference Monday, add n, and convert back.
+the business days since an origin Monday, add n, and convert back.
 """
 
 from __future__ import annotations
