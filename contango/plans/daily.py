@@ -68,14 +68,25 @@ def align_close_volume_job(spark: SparkSession, base: str) -> DataFrame:
     return closes.align_close_volume(i.current_quotes, i.as_of)
 
 
-def tradable_closes(i: Inputs, quotes: DataFrame | None = None) -> DataFrame:
+def tradable_closes(i: Inputs, quotes: DataFrame | None = None, contracts: DataFrame | None = None) -> DataFrame:
     """Clean closes of universe, non-blacklisted securities and non-excluded contracts.
 
     ``quotes`` replaces the raw quote table, for instance the revisions known
     at some earlier time, to rebuild the store as the feed stood then.
+    ``contracts`` (a frame with a ``contract`` column) limits the work to
+    those contracts: raw quotes are filtered by a broadcast semi-join before
+    the current version is chosen, so an incremental refresh shuffles only
+    the quotes of the contracts it recomputes.
     """
     universe = settings.drop_blacklisted(settings.select_universe(i.securities), i.resolved)
-    current = i.current_quotes if quotes is None else feeds.current_quotes(quotes)
+    if quotes is None and contracts is None:
+        current = i.current_quotes
+    else:
+        raw = i.quotes if quotes is None else quotes
+        if contracts is not None:
+            names = contracts.select("contract").distinct()
+            raw = raw.join(small_side(names, "contracts"), "contract", "left_semi")
+        current = feeds.current_quotes(raw)
     c = closes.clean_closes(current, i.windows)
     c = c.join(small_side(universe, "universe"), "security", "left_semi")
     return drop_bad_contracts(c, i.bad_contracts)

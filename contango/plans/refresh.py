@@ -88,7 +88,8 @@ class Refresh:
         return self.stale.where(F.col("current_through").isNull()).select("security")
 
     def fresh_closes(self) -> DataFrame:
-        c = tradable_closes(self.i)
+        """Closes of the planned contracts, over their whole windows."""
+        c = tradable_closes(self.i, contracts=self.plan)
         return c.join(small_side(self.plan.select("security", "contract"), "plan"), ["security", "contract"], "left_semi")
 
     def fresh_bars(self) -> DataFrame:

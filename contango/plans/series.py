@@ -36,9 +36,14 @@ def storable_ticks(i: Inputs, contracts: DataFrame | None = None, prints: DataFr
     t = i.clean_ticks if prints is None else prints
     t = t.join(small_side(eligible_securities(i), "eligible securities"), "security", "left_semi")
     t = catalog.drop_bad_contracts(t, i.bad_contracts)
+    w = i.windows
     if contracts is not None:
-        t = t.join(small_side(contracts.select("contract").distinct(), "contracts"), "contract", "left_semi")
-    return ticks_in_windows(t, i.windows)
+        names = small_side(contracts.select("contract").distinct(), "contracts")
+        t = t.join(names, "contract", "left_semi")
+        # Only these contracts' windows matter, which also narrows the time
+        # bounds pushed to the scan.
+        w = w.join(names, "contract", "left_semi")
+    return ticks_in_windows(t, w)
 
 
 def store_bars(i: Inputs, contracts: DataFrame | None = None) -> DataFrame:
