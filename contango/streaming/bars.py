@@ -101,6 +101,7 @@ def start_bar_stream(
     lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
     trigger_interval: str = "1 minute",
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start the bar stream over the Parquet print files arriving in ``source``.
 
@@ -116,7 +117,7 @@ def start_bar_stream(
         .foreachBatch(BarSink(store))
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
-    return w.queryName("intraday_bars").start()
+    return (w.queryName(name) if name else w).start()
 
 
 def live_bars(store: Store) -> DataFrame:

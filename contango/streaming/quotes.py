@@ -60,12 +60,13 @@ def start_quote_stream(
     checkpoint: str,
     available_now: bool = True,
     trigger_interval: str = "1 minute",
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start the quote stream over the Parquet quote files arriving in ``source``."""
     quotes = spark.readStream.schema(QUOTE_SCHEMA).parquet(source)
     w = quotes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(QuoteSink(store))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
-    return w.queryName("daily_quotes").start()
+    return (w.queryName(name) if name else w).start()
 
 
 def live_prices(store: Store) -> DataFrame:
