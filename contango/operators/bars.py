@@ -124,3 +124,32 @@ def bucket_vwap_series(clean: DataFrame, contract: str, granularity: int = 15, b
     if bucket is not None:
         bars = bars.where(F.col("bucket") == bucket)
     return bars.select("bucket", "start_minute", "log_s", "vwap", "volume")
+
+
+def late_print_report(prints: DataFrame) -> DataFrame:
+    """Per contract and UTC trade date: prints, prints that arrived after the day ended, longest delay.
+
+    ``prints`` holds one row per print (replays removed) with ``ts`` and
+    ``ingest_ts``.  A print is late when it arrived at or after 00:00 UTC of
+    the day after its trade date.  Sums are numeric and aggregate map-side;
+    the security (the smallest if several) is taken at contract-day level.
+    """
+    day = utc_date("ts")
+    next_midnight = F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * 86400)
+    delay_us = F.unix_micros("ingest_ts") - F.unix_micros("ts")
+    keyed = prints.select(
+        "security",
+        "contract",
+        day.alias("log_s"),
+        (F.col("ingest_ts") >= next_midnight).alias("_late"),
+        F.floor(delay_us / 1_000_000).cast("long").alias("_delay"),
+    )
+    per_security = keyed.groupBy("contract", "log_s", "security").agg(
+        F.count("*").alias("_n"), F.count_if("_late").alias("_n_late"), F.max("_delay").alias("_max_delay")
+    )
+    return per_security.groupBy("contract", "log_s").agg(
+        F.min("security").alias("security"),
+        F.sum("_n").alias("n_prints"),
+        F.sum("_n_late").alias("n_late"),
+        F.max("_max_delay").alias("max_delay_seconds"),
+    ).select("security", "contract", "log_s", "n_prints", "n_late", "max_delay_seconds")

@@ -6,11 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast.  Catalog
-# dimensions (securities, contracts, windows, settings) hold thousands of
-# rows; anything bigger is left to a shuffle join, with AQE free to convert
-# it at run time if its actual size turns out small.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of rows a side may have to be broadcast.  Catalog
+# dimensions (securities, contracts, windows, settings) hold thousands to
+# hundreds of thousands of rows of about a hundred bytes, so the limit keeps a
+# broadcast near 100 MB; anything bigger is left to a shuffle join, with AQE
+# free to convert it at run time if its actual size turns out small.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -108,13 +108,13 @@ def select_universe(securities: DataFrame, symbols=None) -> DataFrame:
 def drop_blacklisted(universe: DataFrame, resolved: DataFrame) -> DataFrame:
     """Remove securities whose resolved blacklist is truthy, even if named explicitly."""
     keep = resolved.where(~F.col("blacklist")).select("security")
-    return universe.join(F.broadcast(keep), "security", "left_semi").select("security")
+    return universe.join(small_side(keep, "non-blacklisted securities"), "security", "left_semi").select("security")
 
 
 def intraday_eligible(resolved: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Whether intraday bars are built: blacklist first, then an explicit flag, then the allow list."""
     listed = allowlist.select("security").distinct().withColumn("_listed", F.lit(True))
-    j = resolved.join(F.broadcast(listed), "security", "left")
+    j = resolved.join(small_side(listed, "allow list"), "security", "left")
     eligible = (
         F.when(F.col("intraday_blacklist"), F.lit(False))
         .when(F.col("intraday").isNotNull(), F.col("intraday"))

@@ -64,6 +64,11 @@ def scan_ticks_job(
     return feeds.scan_ticks(Inputs(spark, base).ticks, start, end, security=security)
 
 
+def late_print_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """How late prints arrive, per contract and trade date, to size the stream's lateness allowance."""
+    return bars.late_print_report(feeds.distinct_ticks(Inputs(spark, base).ticks))
+
+
 def load_ticks_frame(spark: SparkSession, base: str) -> DataFrame:
     """The tick table: one row per print id, NaN values read as null, late prints kept."""
     return feeds.distinct_ticks(Inputs(spark, base).ticks)
@@ -165,3 +170,12 @@ SELECT DISTINCT tick_id, contract, ts, CASE WHEN isnan(value) THEN NULL ELSE val
 FROM ticks
 WHERE security = 'ZVX_COMDTY' AND ts >= TIMESTAMPTZ '2026-11-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-11-07 00:00:00+00'
 """
+
+# Prints per contract and trade date, those arriving after the day ended, and the longest delay.
+LATE_PRINT_REPORT_SQL = """
+SELECT min(security) AS security, contract, log_s, count(*) AS n_prints,
+       count(*) FILTER (WHERE ingest_ts >= CAST(log_s + 1 AS TIMESTAMP) AT TIME ZONE 'UTC') AS n_late,
+       max(floor((epoch_us(ingest_ts) - epoch_us(ts)) / 1000000))::BIGINT AS max_delay_seconds
+FROM (SELECT DISTINCT tick_id, security, contract, ts, ingest_ts, CAST(timezone('UTC', ts) AS DATE) AS log_s FROM ticks)
+GROUP BY contract, log_s
+"""

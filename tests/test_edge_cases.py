@@ -353,3 +353,16 @@ def test_refresh_threshold_and_upsert_spans(spark):
 def test_buckets_align_to_midnight_not_epoch(spark, granularity):
     df = spark.createDataFrame([(ts(2026, 6, 2, 0, 3),)], "ts timestamp")
     assert df.select(time_bucket("ts", granularity).alias("b")).first().b == 3 // granularity
+
+
+def test_late_print_boundary(spark):
+    t = spark.createDataFrame(
+        [
+            (1, "S", "C", ts(2026, 6, 1, 23, 59), 1.0, 1.0, ts(2026, 6, 2, 0, 0)),  # arrives at the next midnight: late
+            (2, "S", "C", ts(2026, 6, 1, 23, 59), 1.0, 1.0, dt.datetime(2026, 6, 1, 23, 59, 59, 999999, tzinfo=UTC)),
+            (3, "S", "C", ts(2026, 6, 1, 9, 0), 1.0, 1.0, ts(2026, 6, 4, 9, 0, 30)),
+        ],
+        TICK_SCHEMA + ", ingest_ts timestamp",
+    )
+    (r,) = bars.late_print_report(t).collect()
+    assert (r.n_prints, r.n_late, r.max_delay_seconds) == (3, 2, 3 * 86400 + 30)
