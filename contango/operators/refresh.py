@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contango.functions.dates import HISTORY_START, add_business_days, previous_business_day
+from contango.functions.values import parse_iso_date
 from contango.operators.joins import small_side
 
 
@@ -131,3 +132,26 @@ def contract_security_map(lifetimes: DataFrame, stale: DataFrame) -> DataFrame:
     """
     j = lifetimes.join(small_side(stale.select("security"), "stale securities"), "security", "left_semi")
     return j.groupBy("contract").agg(F.max("security").alias("security"))
+
+
+def route_progress_edits(progress: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply confirmed ``current_through`` edits to saved progress.
+
+    Progress is kept apart from the other settings, so an edit of that key
+    must reach it: per security, the last confirmed change (by changed_at,
+    then change_id) sets current_through to its date, and ``None`` (or text
+    that is not a date) clears it, which makes the next refresh rebuild the
+    security from the history start.  Global edits do not move any security.
+    """
+    edits = (
+        changes.where(F.col("confirmed") & (F.col("key") == "current_through") & F.col("security").isNotNull())
+        .groupBy("security")
+        .agg(F.max_by("value", F.struct("changed_at", "change_id")).alias("_value"))
+        .withColumn("_edited", F.lit(True))
+    )
+    j = progress.join(small_side(edits, "progress edits"), "security", "left")
+    return j.select(
+        "security",
+        F.when(F.col("_edited"), parse_iso_date("_value")).otherwise(F.col("current_through")).alias("current_through"),
+        "intraday",
+    )

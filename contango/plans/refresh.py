@@ -156,6 +156,21 @@ class Refresh:
         return self.store.read("daily_close").select("security", "contract", "log_s", "close")
 
 
+def apply_settings_to_store(spark: SparkSession, base: str, store: Store) -> None:
+    """Merge confirmed setting edits into the store's settings and route progress edits.
+
+    The settings table gets :func:`contango.operators.settings.apply_settings`;
+    saved progress (if any) gets the ``current_through`` edits, so removing
+    that key forces a rebuild of the security on the next refresh.  Progress
+    is written last.
+    """
+    i = Inputs(spark, base)
+    changes = i.table("setting_changes")
+    store.replace("settings", settings.apply_settings(i.settings, changes))
+    if store.exists("progress"):
+        store.replace("progress", refresh.route_progress_edits(store.read("progress"), changes))
+
+
 def stale_securities_job(spark: SparkSession, base: str) -> DataFrame:
     """Kept securities not yet current through the business day before the run date."""
     i = Inputs(spark, base)

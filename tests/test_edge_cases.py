@@ -366,3 +366,21 @@ def test_late_print_boundary(spark):
     )
     (r,) = bars.late_print_report(t).collect()
     assert (r.n_prints, r.n_late, r.max_delay_seconds) == (3, 2, 3 * 86400 + 30)
+
+
+def test_progress_edits_are_routed(spark):
+    progress = spark.createDataFrame(
+        [("A", D(2026, 11, 30), True), ("B", D(2026, 11, 30), None), ("C", D(2026, 11, 30), None)],
+        "security string, current_through date, intraday boolean",
+    )
+    changes = spark.createDataFrame(
+        [
+            (1, "A", "current_through", "2026-10-01", True, ts(2026, 12, 1)),
+            (2, "B", "current_through", "None", True, ts(2026, 12, 1)),
+            (3, "C", "current_through", "None", False, ts(2026, 12, 1)),  # not confirmed
+            (4, None, "current_through", "None", True, ts(2026, 12, 1)),  # global: moves nobody
+        ],
+        "change_id long, security string, key string, value string, confirmed boolean, changed_at timestamp",
+    )
+    got = {r.security: r.current_through for r in refresh.route_progress_edits(progress, changes).collect()}
+    assert got == {"A": D(2026, 10, 1), "B": None, "C": D(2026, 11, 30)}
