@@ -7,11 +7,14 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 
 def _cell(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, Row):
+        return _cell(v.asDict())
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (np.integer, int)):
