@@ -134,7 +134,12 @@ class Refresh:
         self.store.replace("progress", self.advanced_progress())
 
     def run(self, dry_run: bool = False) -> DataFrame:
-        """Run every step; progress is saved last.  A dry run returns the plan and writes nothing."""
+        """Run every step; progress is saved last.  A dry run returns the plan and writes nothing.
+
+        The staging folders this run made are removed once progress is saved,
+        so a refresh object runs once.  A run that stops earlier leaves its
+        staging folders; they are never read again, and a new run makes new ones.
+        """
         if dry_run:
             return self.plan_frame()
         self.write_closes()
@@ -142,6 +147,7 @@ class Refresh:
         self.write_snapshot()
         self.write_contract_map()
         self.save_progress()
+        self.store.drop_staging()
         return self.store.read("daily_close").select("security", "contract", "log_s", "close")
 
 
