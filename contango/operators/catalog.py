@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contango.functions.dates import HISTORY_START, add_business_days, previous_business_day
+from contango.operators.joins import is_measured as _is_measured
 from contango.operators.joins import small_side
 
 
@@ -132,10 +133,18 @@ def default_lifetimes(
     )
 
 
+def excluded_names(bad: DataFrame) -> DataFrame:
+    """The exclusion list as distinct contract names, size-checked for broadcasting."""
+    return small_side(bad.select("contract").where(F.col("contract").isNotNull()).distinct(), "excluded contracts")
+
+
 def drop_bad_contracts(lifetimes: DataFrame, bad: DataFrame) -> DataFrame:
-    """Remove contracts on the exclusion list (exact names)."""
-    names = bad.select("contract").where(F.col("contract").isNotNull())
-    return lifetimes.join(small_side(names, "bad_contracts"), "contract", "left_anti").select(lifetimes.columns)
+    """Remove contracts on the exclusion list (exact names).
+
+    ``bad`` is the exclusion table, or the output of :func:`excluded_names`.
+    """
+    names = bad if _is_measured(bad) and bad.columns == ["contract"] else excluded_names(bad)
+    return lifetimes.join(names, "contract", "left_anti").select(lifetimes.columns)
 
 
 def contract_business_dates(securities: DataFrame, as_of: dt.date, bdays: int = 290) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from pyspark.sql import functions as F
 # free to convert it at run time if its actual size turns out small.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Frames already returned by small_side: joining one of them again needs no
+# second count.
+_measured: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+
 
 def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` if it holds at most ``limit`` rows, else ``df`` unchanged.
@@ -21,7 +27,10 @@ def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT)
     comes back to the driver).  The side is persisted first, so the rows that
     were measured are the rows that are broadcast or joined, and its plan is
     not run a second time.  ``what`` names the side in the job description.
+    A frame that small_side returned before is returned as it is.
     """
+    if df in _measured:
+        return df
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     sc = kept.sparkSession.sparkContext
     sc.setJobDescription(f"size check: {what}" if what else "size check")
@@ -29,4 +38,11 @@ def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT)
         n = kept.limit(limit + 1).count()
     finally:
         sc.setJobDescription(None)
-    return F.broadcast(kept) if n <= limit else kept
+    out = F.broadcast(kept) if n <= limit else kept
+    _measured.add(out)
+    return out
+
+
+def is_measured(df: DataFrame) -> bool:
+    """Whether ``df`` was returned by :func:`small_side`."""
+    return df in _measured

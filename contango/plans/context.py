@@ -7,8 +7,10 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contango.operators import catalog, settings, windows
+from contango.operators.joins import small_side
 from contango.session import apply_job_conf
 from contango.sources import feeds
 from contango.sources.tables import read_table
@@ -55,7 +57,21 @@ class Inputs:
 
     @cached_property
     def bad_contracts(self) -> DataFrame:
-        return self.table("bad_contracts", ["contract"])
+        """The exclusion list as distinct names, measured once for broadcasting."""
+        return catalog.excluded_names(self.table("bad_contracts", ["contract"]))
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """Universe securities that are not blacklisted, measured once for broadcasting."""
+        universe = settings.select_universe(self.securities)
+        return small_side(settings.drop_blacklisted(universe, self.resolved), "kept securities")
+
+    @cached_property
+    def eligible(self) -> DataFrame:
+        """Kept securities whose intraday bars are built, measured once for broadcasting."""
+        flags = settings.intraday_eligible(self.resolved, self.table("intraday_allowlist"))
+        ok = self.kept.join(flags.where(F.col("eligible")).select("security"), "security", "left_semi")
+        return small_side(ok, "eligible securities")
 
     @cached_property
     def ticks(self) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contango.operators import closes, settings
+from contango.operators import closes
 from contango.operators.catalog import drop_bad_contracts
 from contango.operators.joins import small_side
 from contango.plans.context import Inputs
@@ -77,7 +77,6 @@ def tradable_closes(i: Inputs, quotes: DataFrame | None = None, contracts: DataF
     the current version is chosen, so an incremental refresh shuffles only
     the quotes of the contracts it recomputes.
     """
-    universe = settings.drop_blacklisted(settings.select_universe(i.securities), i.resolved)
     if quotes is None and contracts is None:
         current = i.current_quotes
     else:
@@ -87,7 +86,7 @@ def tradable_closes(i: Inputs, quotes: DataFrame | None = None, contracts: DataF
             raw = raw.join(small_side(names, "contracts"), "contract", "left_semi")
         current = feeds.current_quotes(raw)
     c = closes.clean_closes(current, i.windows)
-    c = c.join(small_side(universe, "universe"), "security", "left_semi")
+    c = c.join(i.kept, "security", "left_semi")
     return drop_bad_contracts(c, i.bad_contracts)
 
 

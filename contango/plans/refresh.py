@@ -53,6 +53,8 @@ class Refresh:
 
     @cached_property
     def kept(self) -> DataFrame:
+        if self.symbols is None:
+            return self.i.kept
         return settings.drop_blacklisted(settings.select_universe(self.i.securities, self.symbols), self.i.resolved)
 
     @cached_property
@@ -169,8 +171,7 @@ def apply_settings_to_store(spark: SparkSession, base: str, store: Store) -> Non
 def stale_securities_job(spark: SparkSession, base: str) -> DataFrame:
     """Kept securities not yet current through the business day before the run date."""
     i = Inputs(spark, base)
-    kept = settings.drop_blacklisted(settings.select_universe(i.securities), i.resolved)
-    return refresh.stale_securities(kept, refresh.effective_progress(i.resolved, None), i.as_of)
+    return refresh.stale_securities(i.kept, refresh.effective_progress(i.resolved, None), i.as_of)
 
 
 def refresh_plan_job(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contango.functions.buckets import utc_date
-from contango.operators import bars, catalog, reshape, settings
+from contango.operators import bars, catalog, reshape
 from contango.operators.joins import small_side
 from contango.operators.windows import ticks_in_windows
 from contango.plans.context import Inputs
@@ -18,13 +18,6 @@ from contango.sources.store import Store
 from contango.sources.tables import read_series
 
 
-def eligible_securities(i: Inputs) -> DataFrame:
-    """Securities whose bars are stored: in the universe, not blacklisted, intraday eligible."""
-    kept = settings.drop_blacklisted(settings.select_universe(i.securities), i.resolved)
-    eligible = settings.intraday_eligible(i.resolved, i.table("intraday_allowlist")).where(F.col("eligible"))
-    return kept.join(eligible.select("security"), "security", "left_semi")
-
-
 def storable_ticks(i: Inputs, contracts: DataFrame | None = None, prints: DataFrame | None = None) -> DataFrame:
     """Clean prints of eligible securities and non-excluded contracts inside retention windows.
 
@@ -34,7 +27,7 @@ def storable_ticks(i: Inputs, contracts: DataFrame | None = None, prints: DataFr
     replaces the clean prints (for checks that do not need replays removed).
     """
     t = i.clean_ticks if prints is None else prints
-    t = t.join(small_side(eligible_securities(i), "eligible securities"), "security", "left_semi")
+    t = t.join(i.eligible, "security", "left_semi")
     t = catalog.drop_bad_contracts(t, i.bad_contracts)
     w = i.windows
     if contracts is not None:
