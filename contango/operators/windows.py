@@ -111,6 +111,9 @@ def ticks_in_windows(clean: DataFrame, windows: DataFrame, end_bound: str = "day
     start = dt.datetime.combine(lo, dt.time(), tzinfo=dt.timezone.utc)
     end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     t = clean.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    if "trade_date" in clean.columns:
+        # A loaded tick table is partitioned by trade date: prune its partitions too.
+        t = t.where(F.col("trade_date").between(F.lit(lo), F.lit(hi)))
     if end_bound == "day":
         t = t.withColumn("_log_s", utc_date("ts"))
         return in_windows(t, windows, "_log_s").drop("_log_s")

@@ -20,13 +20,19 @@ DEFAULT_AS_OF = dt.date(2026, 12, 1)
 
 
 class Inputs:
-    """Lazily built inputs of one job run over the tables under ``base``."""
+    """Lazily built inputs of one job run over the tables under ``base``.
 
-    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF):
+    ``prints`` replaces the raw print table with a loaded tick table (one row
+    per print, as ``load_ticks`` writes it, partitioned by trade date): bar
+    jobs then skip removing replays, and window bounds prune its partitions.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, prints: DataFrame | None = None):
         apply_job_conf(spark)
         self.spark = spark
         self.base = base
         self.as_of = as_of
+        self.prints = prints
 
     def table(self, name: str, columns=None) -> DataFrame:
         return read_table(self.spark, self.base, name, columns)
@@ -75,11 +81,15 @@ class Inputs:
 
     @cached_property
     def ticks(self) -> DataFrame:
-        return self.table("ticks")
+        return self.table("ticks") if self.prints is None else self.prints
 
     @cached_property
     def clean_ticks(self) -> DataFrame:
-        return feeds.clean_ticks(self.ticks)
+        if self.prints is None:
+            return feeds.clean_ticks(self.ticks)
+        # Loaded prints are already one row per print with NaN read as null.
+        keep = [c for c in ("tick_id", "security", "contract", "ts", "value", "volume", "trade_date") if c in self.prints.columns]
+        return self.prints.where(F.col("value").isNotNull()).select(*keep)
 
     @cached_property
     def quotes(self) -> DataFrame:

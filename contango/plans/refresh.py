@@ -26,7 +26,11 @@ from contango.plans.sqltext import REFRESH_CTE
 from contango.sources.store import Store
 
 class Refresh:
-    """One refresh of ``store`` from the tables under ``base``."""
+    """One refresh of ``store`` from the tables under ``base``.
+
+    ``prints`` may give a loaded tick table in place of the raw prints (see
+    :class:`contango.plans.context.Inputs`).
+    """
 
     def __init__(
         self,
@@ -37,8 +41,9 @@ class Refresh:
         symbols=None,
         daily: bool = True,
         intraday: bool = True,
+        prints: DataFrame | None = None,
     ):
-        self.i = Inputs(spark, base, as_of)
+        self.i = Inputs(spark, base, as_of, prints)
         self.store = store
         self.as_of = as_of
         self.symbols = symbols

@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contango.operators.joins import small_side
 from contango.session import new_run_dir
@@ -40,6 +41,18 @@ PARTITIONS = {
     "live_quarantine_quotes": ("batch_id",),
 }
 
+# Types of the partition columns.  Reads declare them instead of letting Spark
+# infer them from folder names, which would turn a security named like a
+# number into an integer.
+PARTITION_TYPES = {
+    "security": T.StringType(),
+    "granularity": T.IntegerType(),
+    "trade_date": T.DateType(),
+    "log_s": T.DateType(),
+    "log_month": T.DateType(),
+    "batch_id": T.LongType(),
+}
+
 SORT_KEYS = {
     "daily_close": ("contract", "log_s"),
     "bars": ("contract", "bucket", "log_s"),
@@ -91,10 +104,19 @@ class Store:
         w.parquet(self.path(table))
 
     def read(self, table: str, schema=None) -> DataFrame:
-        """Read a table; a table never written reads as empty when ``schema`` is given."""
+        """Read a table; a table never written reads as empty when ``schema`` is given.
+
+        Partition columns get their declared types (see ``PARTITION_TYPES``).
+        """
         if schema is not None and not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(table))
+        parts = PARTITIONS.get(table, ())
+        df = self.spark.read.parquet(self.path(table))
+        if not parts:
+            return df
+        fields = [f for f in df.schema.fields if f.name not in parts]
+        fields += [T.StructField(c, PARTITION_TYPES[c]) for c in parts]
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.path(table))
 
     def read_where(self, table: str, columns=None, **equals) -> DataFrame:
         """Read a table with equality filters (partition columns are pruned) and a column list."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +117,25 @@ def test_tick_table_has_one_row_per_print(spark, small):
     got = series.load_ticks_job(spark, small, store)
     raw = Inputs(spark, small).ticks
     assert got.count() == raw.select("tick_id").distinct().count()
+
+
+def test_bars_from_loaded_ticks_prune_trade_dates(spark, small):
+    store = Store.fresh(spark, "test-loaded-ticks")
+    series.load_ticks_job(spark, small, store)
+    loaded = store.read("ticks")
+    assert dict(loaded.dtypes)["trade_date"] == "date" and dict(loaded.dtypes)["security"] == "string"
+    from_loaded = series.store_bars(Inputs(spark, small, prints=loaded))
+    from_raw = series.store_bars(Inputs(spark, small))
+    assert from_loaded.count() > 0
+    assert from_loaded.exceptAll(from_raw).count() == 0 and from_raw.exceptAll(from_loaded).count() == 0
+    plan = from_loaded._jdf.queryExecution().executedPlan().toString()
+    assert "trade_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_numeric_looking_security_keeps_its_name(spark):
+    store = Store.fresh(spark, "test-partition-types")
+    rows = [("00123", "C1", dt.date(2026, 6, 1), 1.0)]
+    df = spark.createDataFrame(rows, "security string, contract string, log_s date, close double")
+    store.write("daily_close", df)
+    (r,) = store.read("daily_close").collect()
+    assert r.security == "00123"
