@@ -139,3 +139,19 @@ def test_numeric_looking_security_keeps_its_name(spark):
     store.write("daily_close", df)
     (r,) = store.read("daily_close").collect()
     assert r.security == "00123"
+
+
+def test_appending_ticks_equals_one_load(spark, small):
+    import datetime as _dt
+
+    cutoff = _dt.datetime(2026, 9, 1, tzinfo=_dt.timezone.utc)
+    raw = Inputs(spark, small).ticks
+    store = Store.fresh(spark, "test-append-ticks")
+    series.append_ticks(store, raw.where(F.col("ingest_ts") < F.lit(cutoff)))
+    series.append_ticks(store, raw)
+    series.append_ticks(store, raw)  # nothing new: no change
+    once = Store.fresh(spark, "test-load-ticks-once")
+    want = series.load_ticks_job(spark, small, once)
+    got = store.read("ticks").select(want.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
