@@ -94,8 +94,9 @@ def daily_close_store_job(spark: SparkSession, base: str, store: Store | None =
     """Write the daily close store partitioned by security and return it as stored."""
     i = Inputs(spark, base)
     store = store or Store.fresh(spark)
-    store.write("daily_close", tradable_closes(i))
-    return store.read("daily_close").select("security", "contract", "log_s", "close")
+    c = tradable_closes(i)
+    store.write("daily_close", c)
+    return store.read("daily_close", schema=c.schema).select("security", "contract", "log_s", "close")
 
 
 # Usable closes inside retention windows.

@@ -155,7 +155,8 @@ class Refresh:
         self.write_contract_map()
         self.save_progress()
         self.store.drop_staging()
-        return self.store.read("daily_close").select("security", "contract", "log_s", "close")
+        closes = self.store.read("daily_close", schema="security string, contract string, log_s date, close double")
+        return closes.select("security", "contract", "log_s", "close")
 
 
 def apply_settings_to_store(spark: SparkSession, base: str, store: Store) -> None:

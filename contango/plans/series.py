@@ -61,8 +61,9 @@ def bar_store_job(spark: SparkSession, base: str, store: Store | None = None) ->
     """Write the bar store partitioned by security and granularity; return it as stored."""
     i = Inputs(spark, base)
     store = store or Store.fresh(spark)
-    store.write("bars", store_bars(i))
-    return store.read("bars").select(*bars.BAR_COLUMNS)
+    b = store_bars(i)
+    store.write("bars", b)
+    return store.read("bars", schema=b.schema).select(*bars.BAR_COLUMNS)
 
 
 def load_ticks_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def load_ticks_job(spark: SparkSession, base: str, store: Store | None = None) -
     store = store or Store.fresh(spark)
     t = feeds.distinct_ticks(i.ticks).withColumn("trade_date", utc_date("ts"))
     store.write("ticks", t)
-    return store.read("ticks").select("tick_id", "security", "contract", "ts", "value", "volume", "ingest_ts")
+    return store.read("ticks", schema=t.schema).select("tick_id", "security", "contract", "ts", "value", "volume", "ingest_ts")
 
 
 def append_ticks(store: Store, raw: DataFrame) -> None:

@@ -80,12 +80,17 @@ class Store:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
+        """Whether ``table`` holds data: a data file or a partition folder.
+
+        A write of no rows leaves only a marker file, which counts as absent,
+        so an empty result writes nothing that later reads must handle.
+        """
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS")) or (
-            fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-        )
+        if not fs.exists(hpath):
+            return False
+        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite", replace_partitions: bool = False) -> None:
         """Write ``df`` as ``table``.

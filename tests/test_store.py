@@ -155,3 +155,11 @@ def test_appending_ticks_equals_one_load(spark, small):
     got = store.read("ticks").select(want.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_empty_result_writes_nothing(spark):
+    store = Store.fresh(spark, "test-empty")
+    empty = spark.createDataFrame([], "security string, contract string, log_s date, close double")
+    store.write("daily_close", empty)
+    assert not store.exists("daily_close")
+    assert store.read("daily_close", schema=empty.schema).count() == 0
