@@ -46,3 +46,14 @@ def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT)
 def is_measured(df: DataFrame) -> bool:
     """Whether ``df`` was returned by :func:`small_side`."""
     return df in _measured
+
+
+def release_measured() -> None:
+    """Unpersist every measured side still referenced.
+
+    For long-lived sessions, once the jobs using them are done; a frame used
+    again afterwards is recomputed, not lost.
+    """
+    for df in list(_measured):
+        df.unpersist()
+    _measured.clear()

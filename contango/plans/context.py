@@ -34,6 +34,12 @@ class Inputs:
         self.as_of = as_of
         self.prints = prints
 
+    def release(self) -> None:
+        """Unpersist the dimensions this run persisted (those that were built)."""
+        for name in ("resolved", "windows", "lifetimes"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def table(self, name: str, columns=None) -> DataFrame:
         return read_table(self.spark, self.base, name, columns)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contango.operators import catalog, refresh, settings
-from contango.operators.joins import small_side
+from contango.operators.joins import release_measured, small_side
 from contango.plans.context import DEFAULT_AS_OF, Inputs
 from contango.plans.daily import CLOSE_STORE_CTES, tradable_closes
 from contango.plans.series import BAR_STORE_CTES, securities_with_bars, store_bars
@@ -144,7 +144,8 @@ class Refresh:
         """Run every step; progress is saved last.  A dry run returns the plan and writes nothing.
 
         The staging folders this run made are removed once progress is saved,
-        so a refresh object runs once.  A run that stops earlier leaves its
+        and the cached dimensions and measured join sides are released, so a
+        refresh object runs once.  A run that stops earlier leaves its
         staging folders; they are never read again, and a new run makes new ones.
         """
         if dry_run:
@@ -155,6 +156,8 @@ class Refresh:
         self.write_contract_map()
         self.save_progress()
         self.store.drop_staging()
+        self.i.release()
+        release_measured()
         closes = self.store.read("daily_close", schema="security string, contract string, log_s date, close double")
         return closes.select("security", "contract", "log_s", "close")
 
