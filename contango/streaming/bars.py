@@ -120,6 +120,20 @@ def start_bar_stream(
     return (w.queryName(name) if name else w).start()
 
 
+def prints_dropped_as_late(query: StreamingQuery) -> int:
+    """Prints the stream dropped for arriving later than its lateness allowance.
+
+    Read from the query's recent progress reports (no data is touched); a
+    non-zero count means the allowance is too short for the feed.
+    """
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            rows = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(rows or 0)
+    return total
+
+
 def live_bars(store: Store) -> DataFrame:
     """The bar table the stream keeps current."""
     return store.read(TABLE).select(*BAR_COLUMNS)

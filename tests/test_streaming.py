@@ -84,3 +84,20 @@ def test_quote_stream_applies_corrections_as_upserts(spark):
     batch = feeds.daily_price_table(spark.createDataFrame(seen, QUOTE_SCHEMA))
     assert quote_stream.live_prices(store).exceptAll(batch).count() == 0
     assert store.read(quote_stream.QUARANTINE).count() == 1
+
+
+def test_prints_later_than_the_allowance_are_reported(spark):
+    source = new_run_dir(spark, "test-late-src")
+    checkpoint = new_run_dir(spark, "test-late-ckpt")
+    store = Store.fresh(spark, "test-late-bars")
+    arrivals = [
+        [tick(1, "C1_X", ts(2026, 6, 10, 9), 1.0, 1.0, ts(2026, 6, 10, 9))],
+        [tick(2, "C1_X", ts(2026, 6, 10, 12), 1.0, 1.0, ts(2026, 6, 10, 12))],
+        [tick(3, "C1_X", ts(2026, 6, 1, 9), 1.0, 1.0, ts(2026, 6, 10, 13))],  # nine days late
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, TICK_SCHEMA).write.mode("append").parquet(source)
+        query = bar_stream.start_bar_stream(spark, source, store, checkpoint, lateness="1 hour")
+        query.awaitTermination()
+    assert bar_stream.prints_dropped_as_late(query) == 1
+    assert bar_stream.live_bars(store).where("log_s = DATE '2026-06-01'").count() == 0
