@@ -38,7 +38,8 @@ def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT)
         n = kept.limit(limit + 1).count()
     finally:
         sc.setJobDescription(None)
-    out = F.broadcast(kept) if n <= limit else kept
+    # Too large: ask for a sort-merge join, so no size estimate broadcasts it.
+    out = F.broadcast(kept) if n <= limit else kept.hint("merge")
     _measured.add(out)
     return out
 

@@ -150,7 +150,8 @@ def apply_settings(settings: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.max_by("value", F.struct("changed_at", "change_id")).alias("value"))
     )
     key_match = F.col("s.security").eqNullSafe(F.col("c.security")) & (F.col("s.key") == F.col("c.key"))
-    kept = settings.alias("s").join(last.alias("c"), key_match, "left_anti").select("security", "key", "value")
+    kept = settings.alias("s").join(small_side(last, "setting edits").alias("c"), key_match, "left_anti")
+    kept = kept.select("security", "key", "value")
     merged = kept.unionByName(last.where(F.col("value") != "None").select("security", "key", "value"))
     seeds = merged.sparkSession.createDataFrame(
         [(None, k, v) for k, v in SEEDED_DEFAULTS],
@@ -163,5 +164,5 @@ def apply_settings(settings: DataFrame, changes: DataFrame) -> DataFrame:
         ),
     )
     have_global = merged.where(F.col("security").isNull()).select("key")
-    missing = seeds.join(have_global, "key", "left_anti").select("security", "key", "value")
+    missing = seeds.join(small_side(have_global, "global keys"), "key", "left_anti").select("security", "key", "value")
     return merged.unionByName(missing)

@@ -82,7 +82,8 @@ class Inputs:
     def eligible(self) -> DataFrame:
         """Kept securities whose intraday bars are built, measured once for broadcasting."""
         flags = settings.intraday_eligible(self.resolved, self.table("intraday_allowlist"))
-        ok = self.kept.join(flags.where(F.col("eligible")).select("security"), "security", "left_semi")
+        flagged = small_side(flags.where(F.col("eligible")).select("security"), "eligibility flags")
+        ok = self.kept.join(flagged, "security", "left_semi")
         return small_side(ok, "eligible securities")
 
     @cached_property

@@ -124,7 +124,8 @@ class Refresh:
     def write_contract_map(self) -> None:
         new = refresh.contract_security_map(self.windows_lifetimes, self.stale)
         if self.store.exists("contract_map"):
-            old = self.store.read("contract_map").join(new.select("contract"), "contract", "left_anti")
+            names = small_side(new.select("contract"), "mapped contracts")
+            old = self.store.read("contract_map").join(names, "contract", "left_anti")
             new = old.unionByName(new)
         self.store.replace("contract_map", new)
 

@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all date and time arithmetic, AQE for
-# runtime re-planning (partition coalescing, skew-join splitting, broadcast
-# conversion of sides that turn out small).
+# runtime re-planning (partition coalescing, skew-join splitting).  Joins are
+# broadcast only on a proven size: explicitly, after a row count
+# (operators.joins.small_side), or by AQE from the measured size of a
+# finished shuffle stage.  Broadcasting on the planner's size estimate is
+# off, since an estimate can undercount (for instance after exploding arrays).
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contango.functions.values import nan_to_null, parse_iso_date
+from contango.operators.joins import small_side
 
 MEASURES = ("open", "close", "volume", "high", "low", "open_interest")
 
@@ -128,7 +129,7 @@ def load_contract_sheet(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     contracts = counted.where(F.col("_n") == 1).select("contract", "security", "expiration", "inception")
     bad = counted.where(F.col("_n") > 1).select("contract")
-    quarantine = sheet.join(bad, "contract", "left_semi")
+    quarantine = sheet.join(small_side(bad, "conflicting contracts"), "contract", "left_semi")
     return contracts, quarantine
 
 
@@ -136,7 +137,8 @@ def contract_key_violations(sheet: DataFrame) -> DataFrame:
     """Contracts occurring in more than one sheet row, with row and version counts."""
     rows = sheet.groupBy("contract").agg(F.count("*").alias("n_rows"))
     versions = _versions(sheet).groupBy("contract").agg(F.count("*").alias("n_versions"))
-    return rows.where(F.col("n_rows") > 1).join(versions, "contract").select("contract", "n_rows", "n_versions")
+    repeated = rows.where(F.col("n_rows") > 1)
+    return repeated.join(small_side(versions, "contract versions"), "contract").select("contract", "n_rows", "n_versions")
 
 
 def price_key_violations(quotes: DataFrame) -> DataFrame:
