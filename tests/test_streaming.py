@@ -101,3 +101,28 @@ def test_prints_later_than_the_allowance_are_reported(spark):
         query.awaitTermination()
     assert bar_stream.prints_dropped_as_late(query) == 1
     assert bar_stream.live_bars(store).where("log_s = DATE '2026-06-01'").count() == 0
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark):
+    store = Store.fresh(spark, "test-replay")
+    quotes = spark.createDataFrame(
+        [quote("2026-06-01", 5.0, 1.0, ts(2026, 6, 1)), quote("2026-06-02", 6.0, 1.0, ts(2026, 6, 2)),
+         quote("bad-date", 1.0, 1.0, ts(2026, 6, 2))],
+        QUOTE_SCHEMA,
+    )
+    sink = quote_stream.QuoteSink(store)
+    sink(quotes, 7)
+    first = sorted(map(tuple, quote_stream.live_prices(store).collect()))
+    sink(quotes, 7)  # the same batch again, as after a restart
+    assert sorted(map(tuple, quote_stream.live_prices(store).collect())) == first
+    assert store.read(quote_stream.QUARANTINE).count() == 1
+
+    prints = spark.createDataFrame(
+        [tick(1, "C1_X", ts(2026, 6, 1, 9, 1), 10.0, 1.0, ts(2026, 6, 1, 9, 1))], TICK_SCHEMA
+    )
+    sums = bar_stream.bar_sums(prints, (15,))
+    bar_sink = bar_stream.BarSink(store)
+    bar_sink(sums, 3)
+    once = sorted(map(tuple, bar_stream.live_bars(store).collect()))
+    bar_sink(sums, 3)
+    assert sorted(map(tuple, bar_stream.live_bars(store).collect())) == once and len(once) == 1
