@@ -163,3 +163,15 @@ def test_empty_result_writes_nothing(spark):
     store.write("daily_close", empty)
     assert not store.exists("daily_close")
     assert store.read("daily_close", schema=empty.schema).count() == 0
+
+
+def test_released_frames_stay_usable(spark, small):
+    from contango.operators.joins import release_measured
+
+    i = Inputs(spark, small)
+    before = daily.tradable_closes(i).count()
+    assert i.resolved.storageLevel.useMemory or i.resolved.storageLevel.useDisk
+    i.release()
+    release_measured()
+    assert not (i.resolved.storageLevel.useMemory or i.resolved.storageLevel.useDisk)
+    assert daily.tradable_closes(i).count() == before
