@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from contango.llm import (
     chunk_encoding,
+    embedding_dedup,
+    jaccard_join,
+    language_model,
     packing,
     quality_classifier,
     quality_rules,
@@ -110,3 +113,22 @@ def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
         token_counts.token_count("text", tokenizer_path("byte_bpe_50k.tiktoken")).alias("n_tokens")
     )
     return token_counts.limit_report(token_counts.length_histogram(counted))
+
+
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; one of seven folds is held out from training."""
+    docs, held_out = table(spark, folder, "documents"), remainder(7) == 2
+    scored = language_model.score_documents(docs, ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def embedding_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings, at a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def jaccard_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 75 % of their five-word shingles."""
+    return jaccard_join.similar_documents(table(spark, folder, "documents"))
