@@ -29,6 +29,7 @@ from contango.session import new_run_dir
 SAMPLE = 8_000  # vectors to fit the codebooks and to measure recall on
 PER_CELL = 250
 BLOCK = 1_500
+LEAST_VISITS = 12
 
 
 class MultiIndex(NamedTuple):
@@ -93,8 +94,8 @@ def build_index(x: np.ndarray, corpus_size: int, threshold: float, recall: float
         place = order[a + q] == order[b, 0][:, None]
         ranks.append(np.where(place.any(axis=1), place.argmax(axis=1), cells - 1))
     needed = np.quantile(np.concatenate(ranks), recall, method="higher") if ranks else 0
-    # The sample has few of the links, so allow one more cell than it needs.
-    return index._replace(visits=int(min(needed + 2, cells)))
+    # The sample has few of the links, so visit at least LEAST_VISITS cells and two more than it needs.
+    return index._replace(visits=int(min(max(needed + 2, LEAST_VISITS), cells)))
 
 
 def matched(cosines: np.ndarray, threshold: float, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
