@@ -128,11 +128,27 @@ def region_links(sets: list[np.ndarray], similar: int = SIMILAR) -> tuple[list[t
     return links, component
 
 
-def _chunked_links(members: DataFrame, docs: DataFrame) -> DataFrame:
+def _members_only(docs: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``docs`` that ``members`` name, found without shuffling all texts.
+
+    The ids are stored as a bitmap, one bit each.  Spark broadcasts it while
+    the stored size allows, and joins by bucket beyond that.
+    """
+    bucket, position = F.bitmap_bucket_number("doc_id"), F.bitmap_bit_position("doc_id")
+    marks = members.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    marks.write.parquet(folder)
+    marks = docs.sparkSession.read.schema("bucket long, bits binary").parquet(folder)
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("shiftright(byte, cast(position % 8 as int)) & 1") == 1
+    found = docs.join(marks, bucket == F.col("bucket")).withColumns({"byte": byte, "position": position})
+    return found.where(marked).select("doc_id", "text")
+
+
+def _chunked_links(members: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """Join the chunks of ``members`` (chunk, pivot, doc_id): rows (chunk, pivot, a, b) are links,
     and rows with a null b name members that the chunk does not connect to its pivot."""
     wanted = members.groupBy("doc_id").agg(F.collect_set(F.struct("chunk", "pivot")).alias("chunks"))
-    rows = docs.toDF("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "chunks")
+    rows = _members_only(docs, members, folder).join(wanted, "doc_id").select("doc_id", "text", "chunks")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +219,7 @@ def similar_documents(
     chunks = regions.select(
         F.explode(F.coalesce(own, F.array(_part("doc_id", F.col("parts"))))).alias("chunk"), "pivot", "doc_id", "parts"
     )
-    first = stored(_chunked_links(chunks.drop("parts"), given), "links")
+    first = stored(_chunked_links(chunks.drop("parts"), given, f"{run}/marks"), "links")
     links = first.where("b is not null").select("a", "b")
 
     strays = first.where("b is null").select("pivot", F.col("a").alias("doc_id")).distinct()
@@ -223,7 +239,8 @@ def similar_documents(
             "pivot",
             "doc_id",
         )
-        second = stored(_chunked_links(at_home.unionByName(visiting).distinct(), given), "stray-links")
+        meeting = at_home.unionByName(visiting).distinct()
+        second = stored(_chunked_links(meeting, given, f"{run}/stray-marks"), "stray-links")
         links = links.unionByName(second.where("b is not null").select("a", "b"))
 
     groups = components(links).select(F.col("id").alias("point"), "component_id")
