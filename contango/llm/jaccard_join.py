@@ -219,6 +219,7 @@ def similar_documents(
     chunks = regions.select(
         F.explode(F.coalesce(own, F.array(_part("doc_id", F.col("parts"))))).alias("chunk"), "pivot", "doc_id", "parts"
     )
+    chunks = stored(chunks, "chunks")
     first = stored(_chunked_links(chunks.drop("parts"), given, f"{run}/marks"), "links")
     links = first.where("b is not null").select("a", "b")
 
