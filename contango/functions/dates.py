@@ -36,13 +36,15 @@ def add_business_days(date, n) -> Column:
     With k = days since the origin Monday, the business ordinal is
     5 * floor(k / 7) + min(k mod 7, 5) + n; the result is the origin plus
     7 * floor(o / 5) + (o mod 5) days.  Weekend days map to the ordinal of the
-    following Monday, which is the forward roll.
+    following Monday, which is the forward roll.  Shifts beyond 700,000 days
+    (2,700 years) are cut to that, so a mistyped setting gives a remote date.
     """
     d = _col(date)
     k = F.datediff(d, F.lit(_MONDAY))
     day_in_week = F.pmod(k, F.lit(7))
     weeks = (k - day_in_week) / 7
-    ordinal = (weeks * 5 + F.least(day_in_week, F.lit(5)) + _lit_int(n)).cast("long")
+    shift = F.greatest(F.least(_lit_int(n), F.lit(700_000)), F.lit(-700_000))
+    ordinal = (weeks * 5 + F.least(day_in_week, F.lit(5)) + shift).cast("long")
     o_mod = F.pmod(ordinal, F.lit(5))
     days = ((ordinal - o_mod) / 5 * 7 + o_mod).cast("int")
     return F.date_add(F.lit(_MONDAY), days)

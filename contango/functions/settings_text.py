@@ -66,7 +66,7 @@ def truthy(typed: Column) -> Column:
     return (
         F.when(typed.isNull() | kind.isNull(), F.lit(None).cast("boolean"))
         .when(kind == "bool", typed["bool_value"])
-        .when(kind == "int", typed["int_value"] != 0)
+        .when(kind == "int", F.coalesce(typed["int_value"] != 0, F.lit(True)))  # null: beyond a bigint
         .when(kind == "string", F.length(typed["text_value"]) > 0)
         .when(kind == "tuple", F.size(typed["parts"]) > 0)
         .otherwise(F.lit(False))
@@ -93,7 +93,7 @@ def truthy_text(text) -> Column:
     return (
         F.when(t.isNull(), F.lit(None).cast("boolean"))
         .when(t.contains(":"), F.lit(True))
-        .when(t.rlike(INT_PATTERN), F.trim(t).try_cast("bigint") != 0)
+        .when(t.rlike(INT_PATTERN), t.rlike("[1-9]"))
         .when(t == "True", F.lit(True))
         .when(t.isin("False", "None"), F.lit(False))
         .otherwise(F.length(t) > 0)

@@ -1,16 +1,16 @@
 """Contract lifetimes from the security catalog.
 
 Each catalog row holds a security's contracts as arrays of (contract, date)
-entries.  A contract named twice in one array keeps its first entry.  The
-de-duplication and the inception lookup are per-row array expressions, so
-exploding the catalog needs no shuffle.
+entries.  A contract named twice in one array keeps its first entry.  Entries
+are exploded with their positions and grouped by contract, so the work grows in
+proportion to their number, however many contracts one security has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contango.functions.dates import HISTORY_START, add_business_days, previous_business_day
@@ -18,36 +18,36 @@ from contango.operators.joins import is_measured as _is_measured
 from contango.operators.joins import small_side
 
 
-def first_entries(arr, key: str = "contract") -> Column:
-    """Entries of an array of structs, dropping any whose ``key`` appeared earlier."""
-    a = F.col(arr) if isinstance(arr, str) else arr
-    return F.filter(
-        a,
-        lambda x, i: ~F.exists(F.slice(a, 1, i), lambda y: y[key].eqNullSafe(x[key])),
+def catalog_contracts(securities: DataFrame) -> DataFrame:
+    """One row per (security, contract) of either map: listed (in expiry_map), expiry and inception."""
+
+    def entries(column: str, date: str) -> DataFrame:
+        e = securities.select("security", F.posexplode(column).alias("pos", "e"))
+        other = "inception" if date == "expiry" else "expiry"
+        return e.select(
+            "security",
+            "pos",
+            F.col("e.contract").alias("contract"),
+            F.lit(date == "expiry").alias("listed"),
+            F.col(f"e.{date}").alias(date),
+            F.lit(None).cast("date").alias(other),
+        )
+
+    both = entries("expiry_map", "expiry").unionByName(entries("inception_map", "inception"))
+    listed = F.col("listed")
+    found = both.groupBy("security", "contract").agg(
+        F.bool_or("listed").alias("listed"),
+        F.min_by("expiry", F.when(listed, F.col("pos"))).alias("expiry"),
+        F.min_by("inception", F.when(~listed, F.col("pos"))).alias("inception"),
     )
-
-
-def _inception_lookup(contract: Column) -> Column:
-    entries = F.filter(
-        F.coalesce(first_entries("inception_map"), F.array()),
-        lambda e: e["contract"] == contract,
-    )
-    return F.try_element_at(entries, F.lit(1))["inception"]
+    # An unnamed contract of expiry_map has no inception of its own.
+    named = F.col("contract").isNotNull() | ~listed
+    return found.withColumn("inception", F.when(named, F.col("inception")))
 
 
 def catalog_entries(securities: DataFrame) -> DataFrame:
     """One row per first expiry_map entry: security, contract, raw expiry, raw inception."""
-    e = securities.select(
-        "security",
-        "inception_map",
-        F.explode(first_entries("expiry_map")).alias("e"),
-    )
-    return e.select(
-        "security",
-        F.col("e.contract").alias("contract"),
-        F.col("e.expiry").alias("expiry"),
-        _inception_lookup(F.col("e.contract")).alias("inception"),
-    )
+    return catalog_contracts(securities).where("listed").select("security", "contract", "expiry", "inception")
 
 
 def explode_contracts(securities: DataFrame) -> DataFrame:
@@ -63,8 +63,7 @@ def explode_contracts(securities: DataFrame) -> DataFrame:
 def scan_contracts(securities: DataFrame, security=None) -> DataFrame:
     """Every security's contracts with expiry as stored, sorted by security then contract."""
     df = securities if security is None else securities.where(F.col("security") == security)
-    e = df.select("security", F.explode(first_entries("expiry_map")).alias("e"))
-    return e.select("security", "e.contract", "e.expiry").orderBy("security", "contract")
+    return catalog_entries(df).select("security", "contract", "expiry").orderBy("security", "contract")
 
 
 def securities_snapshot(securities: DataFrame) -> DataFrame:
@@ -73,40 +72,8 @@ def securities_snapshot(securities: DataFrame) -> DataFrame:
     Rows are the expiry_map entries plus entries found only in inception_map.
     A security with neither gives one row with a null contract.
     """
-    exp = first_entries("expiry_map")
-    inc = F.coalesce(first_entries("inception_map"), F.array())
-    from_expiry = F.transform(
-        exp,
-        lambda e: F.struct(
-            e["contract"].alias("contract"),
-            e["expiry"].alias("expiry"),
-            F.try_element_at(F.filter(inc, lambda i: i["contract"] == e["contract"]), F.lit(1))["inception"].alias(
-                "inception"
-            ),
-        ),
-    )
-    only_inception = F.transform(
-        F.filter(inc, lambda i: ~F.exists(exp, lambda e: e["contract"].eqNullSafe(i["contract"]))),
-        lambda i: F.struct(
-            i["contract"].alias("contract"),
-            F.lit(None).cast("date").alias("expiry"),
-            i["inception"].alias("inception"),
-        ),
-    )
-    rows = securities.select(
-        "security",
-        "security_type",
-        "description",
-        F.explode_outer(F.concat(from_expiry, only_inception)).alias("r"),
-    )
-    return rows.select(
-        "security",
-        "security_type",
-        "description",
-        F.col("r.contract").alias("contract"),
-        F.col("r.expiry").alias("expiry"),
-        F.col("r.inception").alias("inception"),
-    )
+    rows = catalog_contracts(securities).select("security", "contract", "expiry", "inception")
+    return securities.select("security", "security_type", "description").join(rows, "security", "left")
 
 
 # Business days of a contract's listed life assumed when its inception is guessed.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import weakref
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +22,21 @@ _measured: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
 def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` if it holds at most ``limit`` rows, else ``df`` unchanged.
 
-    The check runs a bounded count on the executors (nothing but the number
-    comes back to the driver).  The side is persisted first, so the rows that
-    were measured are the rows that are broadcast or joined, and its plan is
-    not run a second time.  ``what`` names the side in the job description.
-    A frame that small_side returned before is returned as it is.
+    The rows are counted on the executors.  Nothing is cached, so a job that is
+    called again sees the tables as they are then.  ``what`` names the side in
+    the job description.  A frame that small_side returned before is returned
+    as it is.
     """
     if df in _measured:
         return df
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    sc = kept.sparkSession.sparkContext
+    sc = df.sparkSession.sparkContext
     sc.setJobDescription(f"size check: {what}" if what else "size check")
     try:
-        n = kept.limit(limit + 1).count()
+        n = df.count()
     finally:
         sc.setJobDescription(None)
     # Too large: ask for a sort-merge join, so no size estimate broadcasts it.
-    out = F.broadcast(kept) if n <= limit else kept.hint("merge")
+    out = F.broadcast(df) if n <= limit else df.hint("merge")
     _measured.add(out)
     return out
 
@@ -47,14 +44,3 @@ def small_side(df: DataFrame, what: str = "", limit: int = BROADCAST_ROW_LIMIT)
 def is_measured(df: DataFrame) -> bool:
     """Whether ``df`` was returned by :func:`small_side`."""
     return df in _measured
-
-
-def release_measured() -> None:
-    """Unpersist every measured side still referenced.
-
-    For long-lived sessions, once the jobs using them are done; a frame used
-    again afterwards is recomputed, not lost.
-    """
-    for df in list(_measured):
-        df.unpersist()
-    _measured.clear()

@@ -21,17 +21,24 @@ from contango.operators.joins import small_side
 
 
 def effective_progress(resolved: DataFrame, progress: DataFrame | None) -> DataFrame:
-    """Per security, current_through and intraday: stored progress first, else the settings."""
+    """Per security, current_through and intraday: from stored progress if it lists the security, else the settings.
+
+    A security whose progress was cleared has none, whatever its settings say,
+    and is rebuilt.
+    """
     base = resolved.select("security", "current_through", "intraday")
     if progress is None:
         return base
     p = progress.select(
-        "security", F.col("current_through").alias("_p_through"), F.col("intraday").alias("_p_intraday")
+        "security",
+        F.col("current_through").alias("_p_through"),
+        F.col("intraday").alias("_p_intraday"),
+        F.lit(True).alias("_listed"),
     )
     j = base.join(small_side(p, "progress"), "security", "left")
     return j.select(
         "security",
-        F.coalesce("_p_through", "current_through").alias("current_through"),
+        F.when(F.col("_listed"), F.col("_p_through")).otherwise(F.col("current_through")).alias("current_through"),
         F.coalesce("_p_intraday", "intraday").alias("intraday"),
     )
 

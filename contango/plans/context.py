@@ -5,13 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contango.operators import catalog, settings, windows
 from contango.operators.joins import small_side
-from contango.session import apply_job_conf
+from contango.session import apply_job_conf, new_run_dir
 from contango.sources import feeds
 from contango.sources.tables import read_table
 
@@ -34,12 +33,6 @@ class Inputs:
         self.as_of = as_of
         self.prints = prints
 
-    def release(self) -> None:
-        """Unpersist the dimensions this run persisted (those that were built)."""
-        for name in ("resolved", "windows", "lifetimes"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
     def table(self, name: str, columns=None) -> DataFrame:
         return read_table(self.spark, self.base, name, columns)
 
@@ -52,20 +45,29 @@ class Inputs:
         return self.table("settings", ["setting_id", "security", "key", "value"])
 
     # The catalog dimensions below are small (one row per security or per
-    # contract) and feed several joins of a job, so each is persisted once
-    # instead of being recomputed by every plan that reads it.
+    # contract) and feed several joins of a job, so each is stored once, in a
+    # folder of this run, instead of being recomputed by every plan that reads
+    # it.  The next run reads the tables anew.
+
+    @cached_property
+    def _folder(self) -> str:
+        return new_run_dir(self.spark, "dimensions")
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self._folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return settings.resolve_settings(self.securities, self.settings).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stored("resolved", settings.resolve_settings(self.securities, self.settings))
 
     @cached_property
     def windows(self) -> DataFrame:
-        return windows.contract_windows(self.securities, self.resolved).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stored("windows", windows.contract_windows(self.securities, self.resolved))
 
     @cached_property
     def lifetimes(self) -> DataFrame:
-        return catalog.explode_contracts(self.securities).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stored("lifetimes", catalog.explode_contracts(self.securities))
 
     @cached_property
     def bad_contracts(self) -> DataFrame:

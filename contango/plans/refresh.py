@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contango.operators import catalog, refresh, settings
-from contango.operators.joins import release_measured, small_side
+from contango.operators.joins import small_side
 from contango.plans.context import DEFAULT_AS_OF, Inputs
 from contango.plans.daily import CLOSE_STORE_CTES, tradable_closes
 from contango.plans.series import BAR_STORE_CTES, securities_with_bars, store_bars
 from contango.plans.sqltext import REFRESH_CTE
 from contango.sources.store import Store
 
+
 class Refresh:
     """One refresh of ``store`` from the tables under ``base``.
 
@@ -44,6 +45,8 @@ class Refresh:
         prints: DataFrame | None = None,
     ):
         self.i = Inputs(spark, base, as_of, prints)
+        if store.exists("settings"):  # edited since: the store's settings decide
+            self.i.settings = store.read("settings").select("setting_id", "security", "key", "value")
         self.store = store
         self.as_of = as_of
         self.symbols = symbols
@@ -100,7 +103,7 @@ class Refresh:
         touched = self.stale.select("security")
         existing = stored.join(small_side(touched, "stale securities"), "security", "left_semi")
         merged = refresh.upsert_series(existing, fresh, keys, self.restarting)
-        self.store.replace(table, merged)
+        self.store.replace(table, merged, rewritten=existing)
 
     def write_closes(self) -> None:
         if self.daily:
@@ -145,8 +148,7 @@ class Refresh:
         """Run every step; progress is saved last.  A dry run returns the plan and writes nothing.
 
         The staging folders this run made are removed once progress is saved,
-        and the cached dimensions and measured join sides are released, so a
-        refresh object runs once.  A run that stops earlier leaves its
+        so a refresh object runs once.  A run that stops earlier leaves its
         staging folders; they are never read again, and a new run makes new ones.
         """
         if dry_run:
@@ -157,8 +159,6 @@ class Refresh:
         self.write_contract_map()
         self.save_progress()
         self.store.drop_staging()
-        self.i.release()
-        release_measured()
         closes = self.store.read("daily_close", schema="security string, contract string, log_s date, close double")
         return closes.select("security", "contract", "log_s", "close")
 

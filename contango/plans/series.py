@@ -139,7 +139,7 @@ def densify_series_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_closes(i: Inputs) -> DataFrame:
-    return reshape.pack_series(tradable_closes(i), ["security", "contract"], ["close"], ["closes"])
+    return reshape.pack_series(tradable_closes(i), ["contract"], ["close"], ["closes"], carry=["security"])
 
 
 def pack_series_job(spark: SparkSession, base: str) -> DataFrame:
@@ -158,9 +158,10 @@ def pack_bars_job(spark: SparkSession, base: str) -> DataFrame:
     b = store_bars(Inputs(spark, base))
     return reshape.pack_series(
         b,
-        ["security", "contract", "granularity", "bucket"],
+        ["contract", "granularity", "bucket"],
         ["vwap", "twap", "volume"],
         ["vwaps", "twaps", "volumes"],
+        carry=["security"],
     )
 
 

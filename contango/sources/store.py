@@ -149,14 +149,30 @@ class Store:
         self._staged.append(path)
         return self.spark.read.parquet(path)
 
-    def replace(self, table: str, df: DataFrame, partitions_only: bool = True) -> None:
+    def replace(
+        self, table: str, df: DataFrame, partitions_only: bool = True, rewritten: DataFrame | None = None
+    ) -> None:
         """Replace ``table`` (or, for a partitioned table, the partitions in ``df``) with ``df``.
 
         ``df`` is staged first, so it may be derived from the table itself;
         the target is only touched once the new rows are complete.
+        ``rewritten`` are the stored rows that ``df`` takes the place of: a
+        partition of theirs that ``df`` lacks is overwritten with no rows.
         """
         staged = self.stage(table, df)
+        emptied = []
+        if rewritten is not None and table in PARTITIONS:
+            parts = list(PARTITIONS[table])
+            gone = rewritten.select(*parts).distinct().join(staged.select(*parts).distinct(), parts, "left_anti")
+            folder = F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("_folder")
+            files = self.read(table).select(*parts, folder).distinct()
+            # The folders of partitions that end up empty: a few names, whatever the table's size.
+            emptied = [r[0] for r in files.join(gone, parts, "left_semi").select("_folder").distinct().collect()]
         self.write(table, staged, replace_partitions=partitions_only and table in PARTITIONS)
+        jvm = self.spark.sparkContext._jvm
+        for folder in emptied:
+            plain = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder)).toString()
+            staged.drop(*PARTITIONS[table]).limit(0).write.mode("overwrite").parquet(plain)
 
     def merge(self, table: str, fresh: DataFrame, combine) -> None:
         """Merge ``fresh`` rows into a partitioned ``table``, rewriting only touched partitions.

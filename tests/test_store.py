@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from contango.plans import daily, series
+from contango.plans import daily, normalize, series
 from contango.plans.context import Inputs
 from contango.plans.refresh import Refresh
 from contango.sources.store import Store
@@ -165,13 +167,24 @@ def test_empty_result_writes_nothing(spark):
     assert store.read("daily_close", schema=empty.schema).count() == 0
 
 
-def test_released_frames_stay_usable(spark, small):
-    from contango.operators.joins import release_measured
-
-    i = Inputs(spark, small)
-    before = daily.tradable_closes(i).count()
-    assert i.resolved.storageLevel.useMemory or i.resolved.storageLevel.useDisk
-    i.release()
-    release_measured()
-    assert not (i.resolved.storageLevel.useMemory or i.resolved.storageLevel.useDisk)
-    assert daily.tradable_closes(i).count() == before
+def test_replaced_table_changes_the_next_result(spark, small, tmp_path):
+    shutil.copytree(small, tmp_path / "t")
+    base = str(tmp_path / "t")
+    before = normalize.build_security_dim_job(spark, base).count()
+    sheet = spark.read.parquet(f"{base}/contract_sheet.parquet").toPandas()
+    # A contract invented for this test.
+    extra = sheet.iloc[:1].assign(contract="QQF31_NEW", security="QQ_NEW")
+    pd.concat([sheet, extra]).to_parquet(f"{base}/contract_sheet.parquet")
+    spark.catalog.refreshByPath(base)
+    assert normalize.build_security_dim_job(spark, base).count() == before + 1
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_partition_that_ends_up_empty_is_cleared(spark):
+    store = Store.fresh(spark, "test-emptied")
+    row = "security string, contract string, log_s date, close double"
+    rows = [(s, s + "1", dt.date(2020, 1, 1), 1.0) for s in ("A B_X", "C_X")]
+    store.write("daily_close", spark.createDataFrame(rows, row))
+    stored = store.read("daily_close")
+    store.replace("daily_close", stored.where("security = 'C_X'"), rewritten=stored)
+    assert [r.security for r in store.read("daily_close").collect()] == ["C_X"]
