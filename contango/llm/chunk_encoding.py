@@ -2,7 +2,7 @@
 
 A rolling hash over the last bytes cuts each text where its content says so,
 so a passage that many documents share gives the same chunks in all of them,
-wherever it stands.  A task encodes each distinct chunk once.  A cut may fall
+wherever it stands.  A worker encodes each distinct chunk once.  A cut may fall
 inside a word; the word's two ends are then joined again and re-encoded across
 as many chunks as it takes to reach white space on both sides, since this kind
 of tokenizer never looks across white space.  The result equals encoding the
@@ -13,6 +13,7 @@ A null or empty text has no tokens.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterable
 
@@ -26,8 +27,8 @@ from contango.llm.vocabularies import from_json
 
 # A chunk ends where the top bits of the hash of its last 16 bytes are zero: every 128 bytes on average.
 CHUNK_BITS = 7
-# A task forgets its encodings when they have grown to so many.
-MEMO_WORDS = 400_000
+# A worker forgets its encodings when they have grown to so many.
+MEMO_WORDS = 700_000
 MEMO_CHUNKS = 200_000
 
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -87,13 +88,18 @@ class ChunkEncoder:
         ]
 
 
+@functools.lru_cache(maxsize=1)
+def encoder_for(path: str) -> ChunkEncoder:
+    """The encoder of a Python worker, which keeps what it knows from one task to the next."""
+    return ChunkEncoder(path)
+
+
 def encoded(text: Column | str, tokenizer_path: str) -> Column:
     """Array of the text's token ids."""
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        encoder = ChunkEncoder(tokenizer_path)
-        return encode_column(column, encoder)
+        return encode_column(column, encoder_for(tokenizer_path))
 
     return encode(text)
 
