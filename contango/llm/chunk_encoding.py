@@ -19,6 +19,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -121,17 +122,29 @@ def encode_column(column: pa.Array, encoder: ChunkEncoder) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
 
+@functools.lru_cache(maxsize=1)
+def token_texts(path: str) -> pa.Array:
+    """The text of every token, by id."""
+    tokenizer = from_json(path)
+    return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
+
+
+def decode_column(column: pa.ListArray, path: str) -> pa.Array:
+    """Texts of a column of id lists."""
+    if from_json(path).decoder is None:
+        # Without a decoder, a text is its tokens with a space between them.
+        tokens = pa.ListArray.from_arrays(column.offsets, token_texts(path).take(column.values))
+        return pc.if_else(column.is_null(), None, pc.binary_join(tokens, " "))
+    rows = column.to_pylist()
+    found = from_json(path).decode_batch([r or [] for r in rows], skip_special_tokens=False)
+    return pa.array([None if r is None else t for r, t in zip(rows, found)], type=pa.string())
+
+
 def decoded(ids: Column | str, tokenizer_path: str) -> Column:
     """The text that the tokenizer gives for the ids, special tokens included; null ids give null."""
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        tokenizer = from_json(tokenizer_path)
-        out = []
-        for i in range(0, len(column), 256):
-            rows = column.slice(i, 256).to_pylist()
-            texts_ = tokenizer.decode_batch([r or [] for r in rows], skip_special_tokens=False)
-            out += [None if r is None else t for r, t in zip(rows, texts_)]
-        return pa.array(out, type=pa.string())
+        return decode_column(column, tokenizer_path)
 
     return decode(ids)
