@@ -46,7 +46,7 @@ class Refresh:
     ):
         self.i = Inputs(spark, base, as_of, prints)
         if store.exists("settings"):  # edited since: the store's settings decide
-            self.i.settings = store.read("settings").select("setting_id", "security", "key", "value")
+            self.i.settings = store.read("settings").select("security", "key", "value")
         self.store = store
         self.as_of = as_of
         self.symbols = symbols
