@@ -31,6 +31,9 @@ CHUNK_BITS = 7
 # A worker forgets its encodings when they have grown to so many.
 MEMO_WORDS = 700_000
 MEMO_CHUNKS = 200_000
+# Stands between words that are encoded in one go: a control character with a token of its own.
+MARK = b"\x01"
+RUN_WORDS = 500
 
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _AROUND_SPACE = re.compile(rb"([^\t-\r ]*)([\t-\r ](?:.*[\t-\r ])?)([^\t-\r ]*)", re.DOTALL)
@@ -52,14 +55,25 @@ class ChunkEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = from_json(path)
+        (self.mark,) = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
         self.words: dict[bytes, bytes] = {b"": b""}
         self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
 
     def learn(self, found: Iterable[bytes]) -> None:
-        """Encode the words that are not known yet."""
+        """Encode the words that are not known yet, many in one text with marks between them."""
         new = [w for w in set(found) if w not in self.words]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, dtype=np.int32).tobytes()) for w, e in zip(new, encoded))
+        marked = [w for w in new if MARK in w]
+        new = [w for w in new if MARK not in w]
+        joined = [(b" " + MARK + b" ").join(new[i : i + RUN_WORDS]).decode() for i in range(0, len(new), RUN_WORDS)]
+        for k, e in enumerate(self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(e.ids, dtype=np.int32)
+            marks = np.flatnonzero(ids == self.mark)
+            raw, starts, ends = ids.tobytes(), [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), 4 * len(ids)]
+            words = new[k * RUN_WORDS : (k + 1) * RUN_WORDS]
+            self.words.update((w, raw[a:b]) for w, a, b in zip(words, starts, ends, strict=True))
+        for w in marked:
+            ids = self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
+            self.words[w] = np.array(ids, dtype=np.int32).tobytes()
 
     def encode(self, documents: list[list[bytes]]) -> list[bytes]:
         """The ids, as 32-bit integers, of documents given as chunks."""
