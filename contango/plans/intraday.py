@@ -65,7 +65,7 @@ def scan_ticks_job(
 
 
 def late_print_report_job(spark: SparkSession, base: str) -> DataFrame:
-    """How late prints arrive, per contract and trade date, to size the stream's lateness allowance."""
+    """How late prints arrive, per contract and trade date."""
     return bars.late_print_report(feeds.distinct_ticks(Inputs(spark, base).ticks))
 
 

@@ -75,31 +75,16 @@ def load_ticks_job(spark: SparkSession, base: str, store: Store | None = None) -
     return store.read("ticks", schema=t.schema).select("tick_id", "security", "contract", "ts", "value", "volume", "ingest_ts")
 
 
-def append_ticks(store: Store, raw: DataFrame) -> None:
-    """Add the prints that arrived since the last load to the store's tick table.
-
-    The last loaded arrival time is kept in the small ``tick_marks`` table, so
-    the raw scan is limited to newer arrivals (a literal bound on
-    ``ingest_ts`` that reaches Parquet).  New prints are merged into the
-    (security, trade date) partitions they touch with a distinct, so a replay
-    or a repeated run adds nothing; other partitions are neither read nor
-    written.  The mark is saved after the prints.
+def append_ticks(store: Store, prints: DataFrame) -> None:
+    """Add newly arrived prints to the store's tick table.
+
+    ``prints`` are the rows to add, such as the feed's new files.  They are
+    merged into the (security, trade date) partitions they touch with a
+    distinct, so a replay, a repeated run or rows already loaded add nothing,
+    and no arrival time is too old.  Other partitions are neither read nor written.
     """
-    fresh = raw
-    if store.exists("tick_marks"):
-        last = store.read("tick_marks").agg(F.max("loaded_through")).first()[0]
-        if last is not None:
-            fresh = fresh.where(F.col("ingest_ts") > F.lit(last))
-    fresh = feeds.distinct_ticks(fresh).withColumn("trade_date", utc_date("ts"))
-    staged = store.stage("new-ticks", fresh)
-    mark = staged.agg(F.max("ingest_ts").alias("loaded_through")).first()[0]
-    if mark is None:
-        return
-    store.merge("ticks", staged, lambda current, new: current.unionByName(new).distinct())
-    marks = store.spark.createDataFrame([(mark,)], "loaded_through timestamp")
-    if store.exists("tick_marks"):
-        marks = store.read("tick_marks").unionByName(marks)
-    store.replace("tick_marks", marks.agg(F.max("loaded_through").alias("loaded_through")))
+    fresh = feeds.distinct_ticks(prints).withColumn("trade_date", utc_date("ts"))
+    store.merge("ticks", fresh, lambda current, new: current.unionByName(new).distinct())
     store.drop_staging()
 
 

@@ -36,6 +36,7 @@ PARTITIONS = {
     # Tables kept current by the streams: partitioned by time, because late
     # data only touches recent partitions and each micro-batch rewrites the
     # partitions it touched.
+    "live_ticks": ("trade_date", "arrival"),
     "live_bars": ("log_s",),
     "live_prices": ("log_month",),
     "live_quarantine_quotes": ("batch_id",),
@@ -48,6 +49,7 @@ PARTITION_TYPES = {
     "security": T.StringType(),
     "granularity": T.IntegerType(),
     "trade_date": T.DateType(),
+    "arrival": T.StringType(),
     "log_s": T.DateType(),
     "log_month": T.DateType(),
     "batch_id": T.LongType(),
@@ -58,6 +60,7 @@ SORT_KEYS = {
     "bars": ("contract", "bucket", "log_s"),
     "daily_prices": ("contract", "log_s"),
     "ticks": ("contract", "ts"),
+    "live_ticks": ("contract", "ts"),
     "live_bars": ("contract", "granularity", "bucket"),
     "live_prices": ("contract", "log_s"),
 }

@@ -1,79 +1,37 @@
 """Intraday bars kept current from the print stream.
 
-Prints arrive in ingest order, up to ``lateness`` after their trade time, and
-a replayed print repeats its whole row.  The streaming plan:
-
-1. reads NaN prices as missing and drops prints without a price;
-2. drops replays with a deduplication on (tick_id, ts), whose state is
-   bounded by a watermark on trade time;
-3. keeps the running sums of each bar in the state store (count and sum of
-   values, sum of value * volume, sum of volumes), grouped by a one-day
-   event-time window on the trade time (the UTC trade date), contract,
-   granularity and bucket; days older than the watermark are evicted;
-4. in update mode, hands every bar a micro-batch touched, with its full sums,
-   to a sink that upserts it into the bar table, rewriting only the trade-date
-   partitions touched.
-
-A late print therefore updates its own trade-time bar.  After a restart from
-the checkpoint, Spark replays at most the last uncommitted micro-batch with
-the state of the one before, so the upsert writes the same full bars again
-and nothing counts twice.
+Prints arrive in ingest order, some of them days after their trade time, and a
+replayed print repeats its whole row.  Each micro-batch:
+
+1. adds its prints to the stored print table, in partitions of their trade date
+   that are named after the batch, so a batch that runs again after a restart
+   replaces its own rows;
+2. recomputes the bars of every contract and day it touched, from all stored
+   prints of that day with replays removed;
+3. upserts them into the bar table, rewriting only the trade dates touched.
+
+A late print therefore updates its own trade-time bar however late it is, and a
+wrongly dated print harms no other.  No streaming state is needed; the stored
+prints are the state.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contango.functions.buckets import time_bucket, utc_date
-from contango.functions.values import nan_to_null
-from contango.operators.bars import BAR_COLUMNS, BAR_KEY, with_granularities
+from contango.functions.buckets import utc_date
+from contango.operators.bars import BAR_COLUMNS, BAR_KEY, intraday_bars
+from contango.operators.joins import small_side
+from contango.sources import feeds
 from contango.sources.store import Store
 from contango.streaming.schemas import TICK_SCHEMA
 
-# How late a print may arrive after its trade time and still be counted.
-DEFAULT_LATENESS = "14 days"
-
 TABLE = "live_bars"
-
-
-def bar_sums(prints: DataFrame, granularities=(15, 120), lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Running bar sums of a print stream (or a batch frame) at fixed granularities."""
-    t = prints.select(
-        "tick_id", "security", "contract", "ts", nan_to_null("value").alias("value"), "volume"
-    )
-    t = t.withWatermark("ts", lateness).dropDuplicates(["tick_id", "ts"])
-    t = with_granularities(t.where(F.col("value").isNotNull()), list(granularities))
-    v, w = F.col("value"), F.col("volume")
-    return t.groupBy(
-        F.window("ts", "1 day").alias("day"),
-        "contract",
-        "granularity",
-        time_bucket("ts", F.col("granularity")).alias("bucket"),
-    ).agg(
-        F.min("security").alias("security"),
-        F.count(v).alias("n_values"),
-        F.sum(v).alias("sum_value"),
-        F.sum(v * w).alias("sum_value_volume"),
-        F.sum(w).alias("sum_volume"),
-    )
-
-
-def finish_bars(sums: DataFrame) -> DataFrame:
-    """Bars from running sums: twap, vwap and volume as the batch bars define them."""
-    g = F.col("granularity").cast("int")
-    return sums.select(
-        "security",
-        "contract",
-        g.alias("granularity"),
-        utc_date(F.col("day.start")).alias("log_s"),
-        F.col("bucket").cast("int").alias("bucket"),
-        (F.col("bucket") * g).cast("int").alias("start_minute"),
-        F.try_divide(F.col("sum_value"), F.col("n_values")).alias("twap"),
-        F.try_divide(F.col("sum_value_volume"), F.col("sum_volume")).alias("vwap"),
-        F.col("sum_volume").cast("long").alias("volume"),
-    ).select(*BAR_COLUMNS)
+PRINTS = "live_ticks"
 
 
 def _replace_bars(current: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -82,13 +40,27 @@ def _replace_bars(current: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 class BarSink:
-    """``foreachBatch`` sink upserting finished bars into the store's live bar table."""
+    """``foreachBatch`` sink storing prints and upserting the bars they touch.
+
+    ``origin`` tells streams apart that write to one store: batch numbers are
+    unique within a checkpoint only.
+    """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, granularities=(15, 120), origin: str = ""):
         self.store = store
+        self.granularities = granularities
+        self.origin = zlib.crc32(origin.encode())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.merge(TABLE, finish_bars(batch), _replace_bars)
+        arrival = f"{self.origin:08x}-{batch_id}"
+        prints = feeds.distinct_ticks(batch).withColumns({"trade_date": utc_date("ts"), "arrival": F.lit(arrival)})
+        self.store.write(PRINTS, prints, replace_partitions=True)
+        if not self.store.exists(PRINTS):
+            return
+        stored = self.store.read(PRINTS)
+        touched = stored.where(F.col("arrival") == arrival).select("trade_date", "contract").distinct()
+        days = stored.join(small_side(touched, "touched contract days"), ["trade_date", "contract"], "left_semi")
+        self.store.merge(TABLE, intraday_bars(feeds.clean_ticks(days), self.granularities), _replace_bars)
         self.store.drop_staging()
 
 
@@ -98,9 +70,8 @@ def start_bar_stream(
     store: Store,
     checkpoint: str,
     granularities=(15, 120),
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
-    trigger_interval: str = "1 minute",
+    trigger_interval: str = "15 minutes",
     name: str | None = None,
 ) -> StreamingQuery:
     """Start the bar stream over the Parquet print files arriving in ``source``.
@@ -110,30 +81,12 @@ def start_bar_stream(
     Either way it resumes from ``checkpoint``.
     """
     prints = spark.readStream.schema(TICK_SCHEMA).parquet(source)
-    w = (
-        bar_sums(prints, granularities, lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(BarSink(store))
-    )
+    w = prints.writeStream.option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(BarSink(store, granularities, checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
     return (w.queryName(name) if name else w).start()
 
 
-def prints_dropped_as_late(query: StreamingQuery) -> int:
-    """Prints the stream dropped for arriving later than its lateness allowance.
-
-    Read from the query's recent progress reports (no data is touched); a
-    non-zero count means the allowance is too short for the feed.
-    """
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            rows = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(rows or 0)
-    return total
-
-
 def live_bars(store: Store) -> DataFrame:
     """The bar table the stream keeps current."""
     return store.read(TABLE).select(*BAR_COLUMNS)

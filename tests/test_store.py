@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contango.plans import daily, normalize, series
 from contango.plans.context import Inputs
-from contango.plans.refresh import Refresh
+from contango.plans.refresh import Refresh, apply_settings_to_store
 from contango.sources.store import Store
 from tests.conftest import data_dir
 
@@ -149,9 +149,10 @@ def test_appending_ticks_equals_one_load(spark, small):
     cutoff = _dt.datetime(2026, 9, 1, tzinfo=_dt.timezone.utc)
     raw = Inputs(spark, small).ticks
     store = Store.fresh(spark, "test-append-ticks")
-    series.append_ticks(store, raw.where(F.col("ingest_ts") < F.lit(cutoff)))
+    series.append_ticks(store, raw.where(F.col("ingest_ts") >= F.lit(cutoff)))
+    # Older arrivals may follow newer ones, and rows already loaded change nothing.
     series.append_ticks(store, raw)
-    series.append_ticks(store, raw)  # nothing new: no change
+    series.append_ticks(store, raw.where(F.col("ingest_ts") < F.lit(cutoff)))
     once = Store.fresh(spark, "test-load-ticks-once")
     want = series.load_ticks_job(spark, small, once)
     got = store.read("ticks").select(want.columns)
@@ -188,3 +189,22 @@ def test_partition_that_ends_up_empty_is_cleared(spark):
     stored = store.read("daily_close")
     store.replace("daily_close", stored.where("security = 'C_X'"), rewritten=stored)
     assert [r.security for r in store.read("daily_close").collect()] == ["C_X"]
+
+
+def test_refresh_obeys_edited_settings(spark, small, tmp_path):
+    shutil.copytree(small, tmp_path / "t")
+    base = str(tmp_path / "t")
+    store = Store.fresh(spark, "test-edited-settings")
+    first = Refresh(spark, base, store)
+    before = {r.security for r in first.run().select("security").distinct().collect()}
+    gone = sorted(before)[0]
+    changes = spark.read.parquet(f"{base}/setting_changes.parquet")
+    # An edit invented for this test.
+    edit = {"change_id": 10**6, "security": gone, "key": "blacklist", "value": "True", "confirmed": True}
+    edit["changed_at"] = changes.agg(F.max("changed_at")).first()[0]
+    row = [tuple(edit.get(c) for c in changes.columns)]
+    edited = spark.createDataFrame(row, changes.schema).toPandas()
+    edited.to_parquet(f"{base}/setting_changes.parquet", coerce_timestamps="us")
+    apply_settings_to_store(spark, base, store)
+    kept = {r.security for r in Refresh(spark, base, store).kept.collect()}
+    assert gone not in kept and before - {gone} <= kept

@@ -86,21 +86,21 @@ def test_quote_stream_applies_corrections_as_upserts(spark):
     assert store.read(quote_stream.QUARANTINE).count() == 1
 
 
-def test_prints_later_than_the_allowance_are_reported(spark):
+def test_bar_stream_loses_no_print_however_late_or_wrongly_dated(spark):
     source = new_run_dir(spark, "test-late-src")
     checkpoint = new_run_dir(spark, "test-late-ckpt")
     store = Store.fresh(spark, "test-late-bars")
-    arrivals = [
-        [tick(1, "C1_X", ts(2026, 6, 10, 9), 1.0, 1.0, ts(2026, 6, 10, 9))],
-        [tick(2, "C1_X", ts(2026, 6, 10, 12), 1.0, 1.0, ts(2026, 6, 10, 12))],
-        [tick(3, "C1_X", ts(2026, 6, 1, 9), 1.0, 1.0, ts(2026, 6, 10, 13))],  # nine days late
+    rows = [
+        tick(1, "C1_X", ts(2026, 6, 10, 9), 1.0, 1.0, ts(2026, 6, 10, 9)),
+        tick(2, "C1_X", ts(2027, 6, 10, 9), 2.0, 1.0, ts(2026, 6, 10, 10)),  # dated a year ahead
+        tick(3, "C1_X", ts(2026, 6, 10, 9, 1), 3.0, 1.0, ts(2026, 6, 10, 11)),
+        tick(4, "C1_X", ts(2026, 5, 10, 9), 4.0, 1.0, ts(2026, 6, 10, 12)),  # a month late
     ]
-    for rows in arrivals:
-        spark.createDataFrame(rows, TICK_SCHEMA).write.mode("append").parquet(source)
-        query = bar_stream.start_bar_stream(spark, source, store, checkpoint, lateness="1 hour")
-        query.awaitTermination()
-    assert bar_stream.prints_dropped_as_late(query) == 1
-    assert bar_stream.live_bars(store).where("log_s = DATE '2026-06-01'").count() == 0
+    for row in rows:
+        spark.createDataFrame([row], TICK_SCHEMA).write.mode("append").parquet(source)
+        bar_stream.start_bar_stream(spark, source, store, checkpoint, (15,)).awaitTermination()
+    got = {(r.log_s, r.twap, r.volume) for r in bar_stream.live_bars(store).collect()}
+    assert got == {(dt.date(2026, 6, 10), 2.0, 2), (dt.date(2027, 6, 10), 2.0, 1), (dt.date(2026, 5, 10), 4.0, 1)}
 
 
 def test_replaying_a_micro_batch_changes_nothing(spark):
@@ -120,9 +120,8 @@ def test_replaying_a_micro_batch_changes_nothing(spark):
     prints = spark.createDataFrame(
         [tick(1, "C1_X", ts(2026, 6, 1, 9, 1), 10.0, 1.0, ts(2026, 6, 1, 9, 1))], TICK_SCHEMA
     )
-    sums = bar_stream.bar_sums(prints, (15,))
-    bar_sink = bar_stream.BarSink(store)
-    bar_sink(sums, 3)
+    bar_sink = bar_stream.BarSink(store, (15,))
+    bar_sink(prints, 3)
     once = sorted(map(tuple, bar_stream.live_bars(store).collect()))
-    bar_sink(sums, 3)
+    bar_sink(prints, 3)
     assert sorted(map(tuple, bar_stream.live_bars(store).collect())) == once and len(once) == 1
