@@ -28,7 +28,7 @@ from contango.llm.vocabularies import from_json
 
 # A chunk ends where the top bits of the hash of its last 16 bytes are zero: every 128 bytes on average.
 CHUNK_BITS = 7
-# A worker forgets its encodings when they have grown to so many.
+# A worker forgets its words, or its chunks, when they have grown to so many.
 MEMO_WORDS = 700_000
 MEMO_CHUNKS = 200_000
 # Stands between words that are encoded in one go: a control character with a token of its own.
@@ -77,8 +77,10 @@ class ChunkEncoder:
 
     def encode(self, documents: list[list[bytes]]) -> list[bytes]:
         """The ids, as 32-bit integers, of documents given as chunks."""
-        if len(self.words) > MEMO_WORDS or len(self.chunks) > MEMO_CHUNKS:
-            self.words, self.chunks = {b"": b""}, {}
+        if len(self.words) > MEMO_WORDS:
+            self.words = {b"": b""}
+        if len(self.chunks) > MEMO_CHUNKS:
+            self.chunks = {}
         new = {c: _AROUND_SPACE.fullmatch(c) for d in documents for c in d if c not in self.chunks}
         inner = {c: m[2].split() for c, m in new.items() if m}
         self.learn(w for ws in inner.values() for w in ws)
