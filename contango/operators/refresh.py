@@ -162,3 +162,24 @@ def route_progress_edits(progress: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(F.col("_edited"), parse_iso_date("_value")).otherwise(F.col("current_through")).alias("current_through"),
         "intraday",
     )
+
+
+def record_progress(settings: DataFrame, refreshed: DataFrame, progress: DataFrame) -> DataFrame:
+    """The settings with current_through and intraday of the refreshed securities taken from their progress."""
+    names = small_side(refreshed.select("security").distinct(), "refreshed securities")
+    flagged = settings.select("security", "key", "value").join(names.withColumn("_refreshed", F.lit(True)), "security", "left")
+    replaced = F.col("_refreshed").isNotNull() & F.col("key").isin("current_through", "intraday")
+    values = F.array(
+        F.struct(F.lit("current_through").alias("key"), F.col("current_through").cast("string").alias("value")),
+        F.struct(F.lit("intraday").alias("key"), F.when(F.col("intraday"), "True").when(~F.col("intraday"), "False").alias("value")),
+    )
+    new = progress.join(names, "security", "left_semi").select("security", F.inline(values))
+    return flagged.where(~replaced).drop("_refreshed").unionByName(new.where(F.col("value").isNotNull()))
+
+
+def differing_closes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Closes that only one side has or that differ, with both values (null where a side has no row)."""
+    a = stored.select("contract", "log_s", F.col("security").alias("_a"), F.col("close").alias("stored_close"))
+    b = rebuilt.select("contract", "log_s", F.col("security").alias("_b"), F.col("close").alias("rebuilt_close"))
+    both = a.join(b, ["contract", "log_s"], "full").where(~F.col("stored_close").eqNullSafe(F.col("rebuilt_close")))
+    return both.select(F.coalesce("_a", "_b").alias("security"), "contract", "log_s", "stored_close", "rebuilt_close")

@@ -214,7 +214,10 @@ schedule AS (
   FROM ordered WHERE prev IS NOT NULL
 )"""
 
-ROLL_SCHEDULE_SQL = _NORMALIZED + _SCHEDULE_CTE + "\nSELECT security, contract, from_date, CAST(to_date AS DATE) AS to_date FROM schedule"
+# Everything up to the schedule, for statements of other modules.
+SCHEDULE_CTES = _NORMALIZED + _SCHEDULE_CTE
+
+ROLL_SCHEDULE_SQL = SCHEDULE_CTES + "\nSELECT security, contract, from_date, CAST(to_date AS DATE) AS to_date FROM schedule"
 
 CONTINUOUS_SERIES_SQL = (
     _NORMALIZED

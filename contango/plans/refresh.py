@@ -214,6 +214,23 @@ def update_store_job(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def refresh_after_edits_job(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh, apply the confirmed setting edits, and refresh again under them; returns the close store.
+
+    The first refresh records its progress in the settings before the edits
+    apply, so removing a security's current_through rebuilds it.
+    """
+    store = Store.fresh(spark)
+    first = Refresh(spark, base, store)
+    refreshed = Store.fresh(spark).stage("refreshed", first.stale.select("security"))
+    first.run()
+    recorded = refresh.record_progress(first.i.settings, refreshed, store.read("progress"))
+    store.replace("settings", settings.apply_settings(recorded, first.i.table("setting_changes")))
+    edited = settings.resolve_settings(first.i.securities, store.read("settings"))
+    store.replace("progress", edited.select("security", "current_through", "intraday"))
+    return Refresh(spark, base, store).run()
+
+
 STALE_SECURITIES_SQL = "WITH " + CLOSE_STORE_CTES + REFRESH_CTE + "\nSELECT security, current_through FROM stale"
 
 REFRESH_PLAN_SQL = (

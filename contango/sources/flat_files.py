@@ -56,7 +56,7 @@ def _read_text(spark: SparkSession, paths, columns) -> DataFrame:
         layouts.setdefault(_header(spark, f), []).append(f)
     frames = []
     for files in layouts.values():
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
+        raw = spark.read.option("header", True).option("escape", '"').csv(files)
         frames.append(raw.select(*[_text(raw, c).alias(c) for c in columns], F.input_file_name().alias("source_file")))
     if not frames:
         raise FileNotFoundError(f"no files at {paths}")
@@ -67,10 +67,10 @@ def _read_text(spark: SparkSession, paths, columns) -> DataFrame:
 
 
 def _text(df: DataFrame, name: str) -> Column:
-    """A text column by header name, empty text as missing; absent columns read as missing."""
+    """A text column by header name, white space kept; empty text and absent columns read as missing."""
     if name not in df.columns:
         return F.lit(None).cast("string")
-    c = F.trim(F.col(name))
+    c = F.col(name)
     return F.when(c != "", c)
 
 

@@ -60,6 +60,7 @@ SORT_KEYS = {
     "bars": ("contract", "bucket", "log_s"),
     "daily_prices": ("contract", "log_s"),
     "ticks": ("contract", "ts"),
+    "series_values": ("series_key", "field", "log_s"),
     "live_ticks": ("contract", "ts"),
     "live_bars": ("contract", "granularity", "bucket"),
     "live_prices": ("contract", "log_s"),

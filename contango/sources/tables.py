@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contango.functions.values import nan_to_null
+
 TABLES = (
     "securities",
     "contract_sheet",
@@ -20,6 +22,7 @@ TABLES = (
     "bad_contracts",
     "intraday_allowlist",
     "series_values",
+    "holidays",
 )
 
 
@@ -56,3 +59,14 @@ def read_series(series_values: DataFrame, series_key: str, field: str = "return"
     return series_values.where((F.col("series_key") == series_key) & (F.col("field") == field)).select(
         "log_s", "value"
     )
+
+
+def read_contract_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Price series stored one per contract, in folders ``contract=<name>``, as one table.
+
+    One scan reads all series and takes each row's contract from its folder.
+    The declared type keeps names that look like numbers as they are; an empty
+    name, which a folder cannot have, is stored as a missing one.
+    """
+    df = spark.read.schema("ts timestamp, value double, volume double, contract string").parquet(folder)
+    return df.select(F.coalesce("contract", F.lit("")).alias("contract"), "ts", nan_to_null("value").alias("value"), "volume")
