@@ -58,8 +58,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_path(VOCABULARY), capacity=2048, keep_ids=False).drop("ids")
+    """Place every document's tokens in sequences of 2048 tokens; ``ids`` holds the tokens of each piece."""
+    return packing.pack_documents(docs, tokenizer_path(VOCABULARY), capacity=2048)
 
 
 STAGES = [
