@@ -48,6 +48,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def outside(start: int, end: int, found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The parts of a stretch that no match of the sorted ``found`` covers."""
+    parts = []
+    for s, _, e in found:
+        if s < end and start < e:
+            parts.append((start, s))
+            start = e
+    return [(a, b) for a, b in [*parts, (start, end)] if a < b]
+
+
 def is_random(candidate: str, vocabulary, max_chars_per_token: float) -> bool:
     """Whether a string with letters and digits takes unusually many tokens and is no digest or UUID."""
     if not (re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate)):
@@ -57,10 +67,17 @@ def is_random(candidate: str, vocabulary, max_chars_per_token: float) -> bool:
     return len(candidate) <= max_chars_per_token * len(vocabulary.encode_ordinary(candidate))
 
 
+def find_secrets(text: str, vocabulary, max_chars_per_token: float) -> list[tuple[int, int, int]]:
+    """(start, index of the kind, end) of every secret, in order."""
+    found = sorted(pattern_spans(text))
+    rest = [x for m in _CANDIDATE.finditer(text) for x in outside(m.start(), m.end(), found) if _CANDIDATE.fullmatch(text, *x)]
+    return sorted(found + [(a, 3, b) for a, b in rest if is_random(text[a:b], vocabulary, max_chars_per_token)])
+
+
 def secret_spans(text: Column | str, vocabulary_path: str, max_chars_per_token: float = 2.2) -> Column:
     """Array of (kind, start, end) for the secrets of a text, by start and then kind.
 
-    A random string is added only where no pattern match overlaps it.
+    Where pattern matches cover a part of a string, the rest is judged by itself.
     ``vocabulary_path`` names a byte-level rank file readable on every executor.
     """
 
@@ -69,14 +86,8 @@ def secret_spans(text: Column | str, vocabulary_path: str, max_chars_per_token:
         vocabulary = byte_level(vocabulary_path)
         out = []
         for value in column:
-            t = value.as_py() or ""
-            found = pattern_spans(t)
-            for m in _CANDIDATE.finditer(t):
-                if any(s < m.end() and m.start() < e for s, _, e in found):
-                    continue
-                if is_random(m[0], vocabulary, max_chars_per_token):
-                    found.append((m.start(), 3, m.end()))
-            out.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(found)])
+            found = find_secrets(value.as_py() or "", vocabulary, max_chars_per_token)
+            out.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in found])
         return pa.array(out, type=_ARROW_TYPE)
 
     return scan(text)
