@@ -3,7 +3,8 @@ r"""Find secrets in text: credential patterns, and random strings by token effic
 Three patterns always count: assignments to a credential name, access keys,
 and long hexadecimal runs.  Beyond them, a string that a byte-pair vocabulary
 can only spell in very short tokens is random: ordinary words and identifiers
-yield three and more characters per token, keys about two.  Known digests,
+yield three and more characters per token, keys about two.  In a longer string,
+such as a path or an assignment, the random stretch is found.  Known digests,
 UUIDs and plain numbers are random-looking without being secret and are left
 to the patterns.
 
@@ -31,10 +32,15 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")  # a run of 16 or more; shorter runs never count
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
-_HEX_ONLY = re.compile(r"[0-9a-f]+", re.IGNORECASE)
-# Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
-_DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
+# UUIDs, and the hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
+_KNOWN = re.compile(
+    r"(?<![a-z0-9])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+    r"|[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32})(?![a-z0-9])",
+    re.IGNORECASE,
+)
+_SEPARATORS = frozenset("+/_=-")
+# Characters that a random stretch must fall short of what ordinary text with as many tokens has.
+LEAST_SHORTFALL = 6
 
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 _ARROW_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -58,20 +64,65 @@ def outside(start: int, end: int, found: list[tuple[int, int, int]]) -> list[tup
     return [(a, b) for a, b in [*parts, (start, end)] if a < b]
 
 
-def is_random(candidate: str, vocabulary, max_chars_per_token: float) -> bool:
-    """Whether a string with letters and digits takes unusually many tokens and is no digest or UUID."""
-    if not (re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate)):
-        return False
-    if _UUID.fullmatch(candidate) or (len(candidate) in _DIGEST_LENGTHS and _HEX_ONLY.fullmatch(candidate)):
-        return False
-    return len(candidate) <= max_chars_per_token * len(vocabulary.encode_ordinary(candidate))
+def random_stretches(string: str, vocabulary, max_chars_per_token: float) -> list[tuple[int, int]]:
+    """Stretches of a string whose tokens are unusually short, widened to the separators around them.
+
+    A stretch ends where its tokens have been so long that going on can't pay off.
+    Separators are short tokens in any text, so they don't count as random.
+    """
+    ends: dict[int, int] = {}
+    at = start = 0
+    shortfall = most = 0.0
+    for token in vocabulary.decode_tokens_bytes(vocabulary.encode_ordinary(string)):
+        gain = max_chars_per_token - len(token)
+        shortfall += min(gain, 0) if string[at] in _SEPARATORS else gain
+        at += len(token)
+        if shortfall > most:
+            most = shortfall
+            if most >= LEAST_SHORTFALL:
+                ends[start] = at
+        elif shortfall <= 0 or shortfall < most - LEAST_SHORTFALL:
+            start, shortfall, most = at, 0.0, 0.0
+    out, done = [], 0
+    for a, b in ends.items():
+        if b > done:
+            while a > done and string[a - 1] not in _SEPARATORS:
+                a -= 1
+            while b < len(string) and string[b] not in _SEPARATORS:
+                b += 1
+            out.append((a, b))
+            done = b
+    return out
+
+
+def random_parts(string: str, vocabulary, max_chars_per_token: float) -> list[tuple[int, int]]:
+    """The whole string if it takes unusually many tokens, or else its random stretches.
+
+    Digests, UUIDs and plain numbers don't count.
+    """
+    if not (re.search("[0-9]", string) and re.search("[A-Za-z]", string)) or _KNOWN.fullmatch(string):
+        return []
+    if len(string) <= max_chars_per_token * len(vocabulary.encode_ordinary(string)):
+        return [(0, len(string))]
+    known = [(m.start(), 0, m.end()) for m in _KNOWN.finditer(string)]
+    found = [
+        (start + a, start + b)
+        for start, end in outside(0, len(string), known)
+        for a, b in random_stretches(string[start:end], vocabulary, max_chars_per_token)
+    ]
+    return [(a, b) for a, b in found if re.search("[A-Za-z]", string[a:b])]
 
 
 def find_secrets(text: str, vocabulary, max_chars_per_token: float) -> list[tuple[int, int, int]]:
     """(start, index of the kind, end) of every secret, in order."""
     found = sorted(pattern_spans(text))
     rest = [x for m in _CANDIDATE.finditer(text) for x in outside(m.start(), m.end(), found) if _CANDIDATE.fullmatch(text, *x)]
-    return sorted(found + [(a, 3, b) for a, b in rest if is_random(text[a:b], vocabulary, max_chars_per_token)])
+    parts = [
+        (start + a, 3, start + b)
+        for start, end in rest
+        for a, b in random_parts(text[start:end], vocabulary, max_chars_per_token)
+    ]
+    return sorted(found + parts)
 
 
 def secret_spans(text: Column | str, vocabulary_path: str, max_chars_per_token: float = 2.2) -> Column:
