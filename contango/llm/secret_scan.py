@@ -31,7 +31,7 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")  # a run of 16 or more; shorter runs never count
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # UUIDs, and the hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 _KNOWN = re.compile(
     r"(?<![a-z0-9])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
@@ -98,12 +98,15 @@ def random_stretches(string: str, vocabulary, max_chars_per_token: float) -> lis
 def random_parts(string: str, vocabulary, max_chars_per_token: float) -> list[tuple[int, int]]:
     """The whole string if it takes unusually many tokens, or else its random stretches.
 
-    Digests, UUIDs and plain numbers don't count.
+    Compound words and short names with separators can take many tokens too, so
+    strings without a digit and short ones with separators are judged by their
+    stretches alone.  Digests, UUIDs and plain numbers don't count.
     """
-    if not (re.search("[0-9]", string) and re.search("[A-Za-z]", string)) or _KNOWN.fullmatch(string):
+    if not re.search("[A-Za-z]", string) or _KNOWN.fullmatch(string):
         return []
-    if len(string) <= max_chars_per_token * len(vocabulary.encode_ordinary(string)):
-        return [(0, len(string))]
+    if re.search("[0-9]", string) and (len(string) >= 20 or _SEPARATORS.isdisjoint(string)):
+        if len(string) <= max_chars_per_token * len(vocabulary.encode_ordinary(string)):
+            return [(0, len(string))]
     known = [(m.start(), 0, m.end()) for m in _KNOWN.finditer(string)]
     found = [
         (start + a, start + b)
