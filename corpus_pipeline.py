@@ -35,15 +35,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id count as one document; rows without an id stay.
+    Every row is judged by its own text, also where an id repeats; rows without an id stay.
     """
-    groups = jaccard_join.similar_documents(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    once = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return once.unionByName(kept.where("doc_id is null"))
+    place = new_run_dir(spark, "near-duplicates")
+    key = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    docs.select(key.alias("row key"), F.struct(*docs.columns).alias("doc")).write.parquet(place)
+    rows = spark.read.parquet(place)
+    texts = rows.select(F.col("row key").alias("key"), F.col("doc.text").alias("text"))
+    groups = jaccard_join.similar_documents(texts, "key").where("doc_id is not null")
+    ids = rows.select(F.col("row key").alias("key"), F.col("doc.doc_id").alias("id"))
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "key"))["key"].alias("row key"))
+    return rows.join(first, "row key", "left_semi").unionByName(rows.where("`row key` is null")).select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
