@@ -16,6 +16,7 @@ from contango.llm import (
     jaccard_join,
     language_model,
     packing,
+    piece_encoding,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -100,6 +101,17 @@ def chunk_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def piece_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece count of every document, and digests of its ids and of the text they decode to."""
+    found = piece_encoding.encode_documents(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048 tokens."""
     return packing.pack_documents(
