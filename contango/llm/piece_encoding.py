@@ -1,29 +1,29 @@
-"""Encode and decode documents with a SentencePiece model through a table of distinct chunks.
+"""Encode and decode texts with a SentencePiece model through a table of distinct words.
 
 The model writes a space as a marker, and none of its pieces holds a marker
 after another character.  So no piece reaches from one marked word into the
 next, and a text's pieces are those of its marked words, one after another.
-Every distinct marked word of the corpus is segmented once, in a table that
-Spark partitions by word; the ids are then joined back by position.
 
-Documents are handled in blocks of a few megabytes.  A block lists its distinct
-words and, for each place in its texts, the word that stands there.  It asks the
-table for its own words only, so nothing grows with the corpus but the number of
-blocks, and a frequent word counts once per block.
+Spark counts the marked words of the corpus and segments each frequent one once.
+A word is frequent if it is at least one in ``FREQUENT`` of all words, so the table
+has at most that many rows, however large the corpus, and can be sent to every task.
+A task lists the distinct words of a few megabytes of text, looks them up, segments
+each of the rare ones left once, and joins the ids back by position.
 
 A null or empty text has the begin and end ids only.  A text without white space
-is one word.  Repeated rows are encoded like any others.
+is one word.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +31,7 @@ from contango.llm.text import texts
 from contango.session import new_run_dir
 
 MARKER = "▁"
-BLOCKS = "block bigint, doc_ids array<bigint>, bounds array<int>, places binary, words array<binary>"
-ENCODED = "doc_id bigint, ids binary, decoded string"
+FREQUENT = 1_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -47,15 +46,15 @@ def model(path: str):
     return found
 
 
-def marked_words(column: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarray]]:
-    """For each slice of a text column: its rows, all marked words in order, and each text's bounds among them.
+def marked_words(column: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """For each slice of a text column: all marked words in order, and each text's bounds among them.
 
     The encoder puts a space before every text.  A word begins with its spaces; a line break is a word of its own.
     """
     nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     column = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), nothing), MARKER, " ")
     column = pc.if_else(pc.equal(column, nothing), nothing, pc.binary_join_element_wise(nothing, column, space))
-    for i, j, part in texts(column):
+    for _, _, part in texts(column):
         space, line = part.data == 32, part.data == 10
         starts = space | line
         starts[1:] &= ~(space[1:] & space[:-1])
@@ -63,47 +62,47 @@ def marked_words(column: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndar
         starts[part.offsets[part.offsets < len(starts)]] = True
         start = np.flatnonzero(starts)
         edges = np.append(start, len(part.data)).astype(np.int64)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(part.data)]
-        yield i, j, pa.Array.from_buffers(pa.large_binary(), len(start), buffers), np.searchsorted(start, part.offsets)
+        words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(edges), pa.py_buffer(part.data)])
+        yield words, np.searchsorted(start, part.offsets)
 
 
-def make_blocks(docs: DataFrame) -> DataFrame:
-    """Rows (id, text) as blocks: distinct words, and the number of the word at each place."""
+def segment(words: pa.Array, path: str) -> pa.ListArray:
+    """The ids of each marked word."""
+    # The encoder puts a marker before what it is given; a line break shields the word from it and is cut off again.
+    pieces = model(path)
+    shield = len(pieces.encode("\n"))
+    found = pieces.encode(["\n" + w.decode() for w in words.to_pylist()], num_threads=1)
+    sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    ids = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=sizes.sum())
+    starts = np.cumsum(sizes) - sizes
+    ids = np.delete(ids, (starts[:, None] + np.arange(shield)).ravel())
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes - shield)]), pa.int32()), pa.array(ids))
+
+
+def word_table(docs: DataFrame, model_path: str, text: str = "text") -> Broadcast:
+    """The frequent marked words of a corpus with their ids."""
+    spark = docs.sparkSession
+    place = new_run_dir(spark, "words")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, words, bounds in marked_words(batch.column(1)):
-                known = words.dictionary_encode()
-                places = known.indices.to_numpy().astype("<i4").tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([number], pa.int64()),
-                        pa.ListArray.from_arrays([0, j - i], batch.column(0)[i:j]),
-                        pa.ListArray.from_arrays([0, len(bounds)], pa.array(bounds, pa.int32())),
-                        pa.array([pa.compress(places, codec="zstd", asbytes=True)]),
-                        pa.ListArray.from_arrays([0, len(known.dictionary)], known.dictionary.cast(pa.binary())),
-                    ],
-                    ["block", "doc_ids", "bounds", "places", "words"],
-                )
-                number += 1
-
-    return docs.mapInArrow(cut, BLOCKS)
-
-
-def segmented(words: DataFrame, model_path: str) -> DataFrame:
-    """(word, ids) for a table of distinct marked words; ``ids`` are little-endian 32-bit integers."""
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = model(model_path)
-        # The encoder puts a marker before each word; a line break shields the word from it and is cut off again.
-        shield = pieces.encode("\n")
+            for words, _ in marked_words(batch.column(0)):
+                found = words.value_counts()
+                yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.binary()), found.field(1)], ["word", "n"])
+
+    counted = docs.select(text).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted.write.parquet(place)
+    counted = spark.read.parquet(place)
+    total = counted.agg(F.sum("n")).first()[0] or 0
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pieces.encode(["\n" + w.decode() for w in batch.column(0).to_pylist()], num_threads=1)
-            ids = [np.array(i[len(shield) :], dtype="<i4").tobytes() for i in found]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), segment(batch.column(0), model_path)], ["word", "ids"])
 
-    return words.select("word").mapInArrow(segment, "word binary, ids binary")
+    frequent = counted.where(F.col("n") * FREQUENT >= total).select("word")
+    table = frequent.mapInArrow(encode, "word binary, ids array<int>").toArrow().combine_chunks()
+    words = table["word"].combine_chunks().cast(pa.large_binary())
+    return spark.sparkContext.broadcast((words, table["ids"].combine_chunks().cast(pa.list_(pa.int32()))))
 
 
 @functools.lru_cache(maxsize=2)
@@ -135,7 +134,7 @@ def decode_rows(ids: np.ndarray, bounds: np.ndarray, path: str) -> pa.Array:
     try:
         return rows.cast(pa.string())
     except pa.ArrowInvalid:  # bytes that are no text: the model knows how to show them
-        return pa.array([model(path).decode(ids[a:b].tolist()) for a, b in zip(bounds, bounds[1:])])
+        return pa.array([model(path).decode(ids[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
 def decoded(ids: Column | str, model_path: str) -> Column:
@@ -151,37 +150,36 @@ def decoded(ids: Column | str, model_path: str) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids, decoded) of every document, with begin and end ids.
+def encoded(text: Column | str, model_path: str, table: Broadcast) -> Column:
+    """A struct of a text's ``ids``, with begin and end ids, and the text ``decoded`` from them.
 
-    ``ids`` holds little-endian 32-bit integers, ``decoded`` the text that they stand for.
-    ``model_path`` names a SentencePiece model readable on every executor.  Other columns are not read.
+    ``ids`` holds little-endian 32-bit integers.  ``model_path`` names a SentencePiece model readable on every
+    executor, and ``table`` the words from :func:`word_table`; words it lacks are segmented where they stand.
     """
-    spark = docs.sparkSession
-    place = f"{new_run_dir(spark, 'piece-encoding')}/blocks"
-    make_blocks(docs.select(F.col(id_column).cast("long"), F.col(text))).write.parquet(place)
-    blocks = spark.read.schema(BLOCKS).parquet(place).drop("words")
-    asked = spark.read.schema(BLOCKS).parquet(place).select("block", F.posexplode("words").alias("number", "word"))
-    answers = asked.join(segmented(asked.select("word").distinct(), model_path), "word").select("block", "number", "ids")
-
-    def join_back(block: pa.Table, found: pa.Table) -> pa.Table:
-        row = {name: block[name][0] for name in ("doc_ids", "bounds", "places")}
-        pieces = model(model_path)
-        found = found.take(pc.sort_indices(found["number"]))["ids"].to_pylist()
-        # Two more entries stand for the begin and end of a text.
-        found += [np.array([i], dtype="<i4").tobytes() for i in (pieces.bos_id(), pieces.eos_id())]
-        sizes = np.array([len(i) // 4 for i in found])
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        words = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
-        bounds = row["bounds"].values.to_numpy().astype(np.int64)
-        raw = pa.decompress(row["places"].as_py(), decompressed_size=4 * int(bounds[-1]), codec="zstd", asbytes=True)
-        ends = np.stack([bounds[:-1], bounds[1:]], axis=1).ravel()
-        places = np.insert(np.frombuffer(raw, dtype="<i4"), ends, np.tile([len(found) - 2, len(found) - 1], len(bounds) - 1))
-        ids = words.take(pa.array(places)).flatten().to_numpy()
-        edges = np.concatenate([[0], np.cumsum(sizes[places])])[bounds + 2 * np.arange(len(bounds))]
-        rows = pa.Array.from_buffers(
-            pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(4 * edges), pa.py_buffer(np.ascontiguousarray(ids))]
-        )
-        return pa.table({"doc_id": row["doc_ids"].values, "ids": rows.cast(pa.binary()), "decoded": decode_rows(ids, edges, model_path)})
-
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join_back, ENCODED)
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def encode(column: pa.Array) -> pa.Array:
+        pieces, (known, known_ids) = model(model_path), table.value
+        ends = pa.array([[pieces.bos_id()], [pieces.eos_id()]], pa.list_(pa.int32()))
+        out = []
+        for words, bounds in marked_words(column):
+            distinct = words.dictionary_encode()
+            at = pc.index_in(distinct.dictionary, value_set=known)
+            rare = segment(distinct.dictionary.filter(at.is_null()), model_path)
+            # One list of all ids: begin, end, frequent words, rare words.
+            every = pa.concat_arrays([ends, known_ids, rare])
+            row = np.empty(len(at), dtype=np.int64)
+            missing = at.is_null().to_numpy(zero_copy_only=False)
+            row[~missing] = at.drop_null().to_numpy() + 2
+            row[missing] = np.arange(len(rare)) + 2 + len(known)
+            edge = np.stack([bounds[:-1], bounds[1:]], axis=1).ravel()
+            places = np.insert(row[distinct.indices.to_numpy()], edge, np.tile([0, 1], len(bounds) - 1))
+            joined = every.take(pa.array(places))
+            ids = joined.flatten().to_numpy()
+            edges = joined.offsets.to_numpy().astype(np.int64)[bounds + 2 * np.arange(len(bounds))]
+            raw = [None, pa.py_buffer(4 * edges), pa.py_buffer(np.ascontiguousarray(ids))]
+            rows = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, raw).cast(pa.binary())
+            out.append(pa.StructArray.from_arrays([rows, decode_rows(ids, edges, model_path)], ["ids", "decoded"]))
+        return pa.concat_arrays(out)
+
+    return encode(text)

@@ -103,12 +103,13 @@ def chunk_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
     """Piece count of every document, and digests of its ids and of the text they decode to."""
-    found = piece_encoding.encode_documents(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    docs, path = table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model")
+    found = docs.select("doc_id", piece_encoding.encoded("text", path, piece_encoding.word_table(docs, path)).alias("found"))
     return found.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from contango.llm import piece_encoding
 from contango.llm.vocabularies import tokenizer_path
@@ -16,12 +17,16 @@ ODD = [
 ]
 
 
-def test_equals_the_tokenizer(spark):
+@pytest.mark.parametrize("frequent", [40, 1_000_000])
+def test_equals_the_tokenizer(spark, monkeypatch, frequent):
+    monkeypatch.setattr(piece_encoding, "FREQUENT", frequent)
     r = random.Random(1)
     odd = ODD + ["".join(r.choice(" \n\tab▁é漢.,\r0") for _ in range(r.randrange(60))) for _ in range(500)] * 2
     path = tokenizer_path("piece_bpe_32k.model")
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(odd)], "doc_id long, text string, ids int").repartition(3)
-    found = piece_encoding.encode_documents(docs, path)
+    table = piece_encoding.word_table(docs, path)
+    assert 0 < len(table.value[0]) <= frequent
+    found = docs.select("doc_id", piece_encoding.encoded("text", path, table).alias("found")).select("doc_id", "found.*")
     got = found.withColumn("again", piece_encoding.decoded("ids", path)).collect()
     pieces = piece_encoding.model(path)
     assert len(got) == len(odd)
@@ -40,5 +45,5 @@ def test_decodes_any_ids(spark):
 
 
 def test_empty_table(spark):
-    docs = spark.createDataFrame([], "doc_id long, text string")
-    assert piece_encoding.encode_documents(docs, tokenizer_path("piece_bpe_32k.model")).count() == 0
+    docs, path = spark.createDataFrame([], "doc_id long, text string"), tokenizer_path("piece_bpe_32k.model")
+    assert docs.select(piece_encoding.encoded("text", path, piece_encoding.word_table(docs, path))).collect() == []
