@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,10 @@ from contango.llm.vocabularies import from_json
 
 # A chunk ends where the top bits of the hash of its last 16 bytes are zero: every 128 bytes on average.
 CHUNK_BITS = 7
-# A worker forgets its words, or its chunks, when they have grown to so many.
+# A worker forgets its words, or its chunks, when they have grown to so many, or to so many bytes.
 MEMO_WORDS = 700_000
 MEMO_CHUNKS = 200_000
+MEMO_BYTES = 64 << 20
 # Stands between words that are encoded in one go: a control character with a token of its own.
 MARK = b"\x01"
 RUN_WORDS = 500
@@ -58,6 +60,7 @@ class ChunkEncoder:
         (self.mark,) = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
         self.words: dict[bytes, bytes] = {b"": b""}
         self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
+        self.word_bytes = self.chunk_bytes = 0
 
     def learn(self, found: Iterable[bytes]) -> None:
         """Encode the words that are not known yet, many in one text with marks between them."""
@@ -74,31 +77,33 @@ class ChunkEncoder:
         for w in marked:
             ids = self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
             self.words[w] = np.array(ids, dtype=np.int32).tobytes()
+        self.word_bytes += sum(len(w) + len(self.words[w]) for w in chain(new, marked))
 
     def encode(self, documents: list[list[bytes]]) -> list[bytes]:
         """The ids, as 32-bit integers, of documents given as chunks."""
-        if len(self.words) > MEMO_WORDS:
-            self.words = {b"": b""}
-        if len(self.chunks) > MEMO_CHUNKS:
-            self.chunks = {}
+        if len(self.words) > MEMO_WORDS or self.word_bytes > MEMO_BYTES:
+            self.words, self.word_bytes = {b"": b""}, 0
+        if len(self.chunks) > MEMO_CHUNKS or self.chunk_bytes > MEMO_BYTES:
+            self.chunks, self.chunk_bytes = {}, 0
         new = {c: _AROUND_SPACE.fullmatch(c) for d in documents for c in d if c not in self.chunks}
         inner = {c: m[2].split() for c, m in new.items() if m}
         self.learn(w for ws in inner.values() for w in ws)
         for c, m in new.items():
             self.chunks[c] = (m[1], b"".join(map(self.words.__getitem__, inner[c])), m[3]) if m else None
+            self.chunk_bytes += len(c) + (len(self.chunks[c][1]) if m else 0)
 
         # Repair: the open ends on both sides of a cut make one word, over any number of chunks.
         repaired = []
         for d in documents:
-            parts, open_end = [], b""
+            parts, open_end = [], []
             for c in d:
                 known = self.chunks[c]
                 if known is None:
-                    open_end += c
+                    open_end.append(c)
                 else:
-                    parts += (open_end + known[0], known[1])
-                    open_end = known[2]
-            repaired.append([*parts, open_end])
+                    parts += (b"".join([*open_end, known[0]]), known[1])
+                    open_end = [known[2]]
+            repaired.append([*parts, b"".join(open_end)])
         self.learn(w for parts in repaired for w in parts[::2])
         return [
             b"".join(p if k % 2 else self.words[p] for k, p in enumerate(parts)) for parts in repaired
@@ -121,6 +126,17 @@ def encoded(text: Column | str, tokenizer_path: str) -> Column:
     return encode(text)
 
 
+def encoded_and_decoded(text: Column | str, tokenizer_path: str) -> Column:
+    """A struct of the text's token ``ids`` and the text ``decoded`` from them, in one pass."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def encode(column: pa.Array) -> pa.Array:
+        ids = encode_column(column, encoder_for(tokenizer_path))
+        return pa.StructArray.from_arrays([ids, decode_column(ids, tokenizer_path)], ["ids", "decoded"])
+
+    return encode(text)
+
+
 def encode_column(column: pa.Array, encoder: ChunkEncoder) -> pa.Array:
     ids: list[bytes] = []
     for _, _, part in texts(column):

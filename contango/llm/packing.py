@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contango.llm.vocabularies import byte_level
+from contango.llm.vocabularies import byte_level, byte_level_ids
 from contango.session import new_run_dir
 
 PIECE_TYPE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>"
@@ -54,7 +54,7 @@ def token_pieces(text, vocabulary_path: str, capacity: int, end_of_text: int, ke
         vocabulary = byte_level(vocabulary_path, end_of_text)
         out = []
         for value in column:
-            ids = vocabulary.encode_to_numpy(value.as_py() or "", allowed_special="all")
+            ids = byte_level_ids(vocabulary, value.as_py() or "", special=True)
             ids = np.append(ids, 0).astype("<u4")
             first = len(ids) % capacity or capacity
             edges = [0, *range(first, len(ids) + 1, capacity)]

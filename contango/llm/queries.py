@@ -91,13 +91,14 @@ def quality_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
 def chunk_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text they decode to."""
     path = tokenizer_path("word_bpe_49k.json")
-    ids = table(spark, folder, "documents").select("doc_id", chunk_encoding.encoded("text", path).alias("ids"))
-    both = ids.select("doc_id", "ids", chunk_encoding.decoded("ids", path).alias("decoded"))
+    both = table(spark, folder, "documents").select(
+        "doc_id", chunk_encoding.encoded_and_decoded("text", path).alias("found")
+    )
     return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -15,6 +15,9 @@ texts are scanned whole.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -54,14 +57,21 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def outside(start: int, end: int, found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """The parts of a stretch that no match of the sorted ``found`` covers."""
-    parts = []
-    for s, _, e in found:
-        if s < end and start < e:
-            parts.append((start, s))
-            start = e
-    return [(a, b) for a, b in [*parts, (start, end)] if a < b]
+def outside(stretches: Iterable[tuple[int, int]], found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of stretches that no match of the sorted ``found`` covers."""
+    reached = list(accumulate((e for _, _, e in found), max))
+    for start, end in stretches:
+        # Earlier matches end before the stretch, later ones begin after it.
+        for k in range(bisect_right(reached, start), len(found)):
+            s, _, e = found[k]
+            if s >= end:
+                break
+            if start < e:
+                if start < s:
+                    yield start, s
+                start = e
+        if start < end:
+            yield start, end
 
 
 def random_stretches(string: str, vocabulary, max_chars_per_token: float) -> list[tuple[int, int]]:
@@ -110,7 +120,7 @@ def random_parts(string: str, vocabulary, max_chars_per_token: float) -> list[tu
     known = [(m.start(), 0, m.end()) for m in _KNOWN.finditer(string)]
     found = [
         (start + a, start + b)
-        for start, end in outside(0, len(string), known)
+        for start, end in outside([(0, len(string))], known)
         for a, b in random_stretches(string[start:end], vocabulary, max_chars_per_token)
     ]
     return [(a, b) for a, b in found if re.search("[A-Za-z]", string[a:b])]
@@ -119,7 +129,8 @@ def random_parts(string: str, vocabulary, max_chars_per_token: float) -> list[tu
 def find_secrets(text: str, vocabulary, max_chars_per_token: float) -> list[tuple[int, int, int]]:
     """(start, index of the kind, end) of every secret, in order."""
     found = sorted(pattern_spans(text))
-    rest = [x for m in _CANDIDATE.finditer(text) for x in outside(m.start(), m.end(), found) if _CANDIDATE.fullmatch(text, *x)]
+    strings = (m.span() for m in _CANDIDATE.finditer(text))
+    rest = [x for x in outside(strings, found) if _CANDIDATE.fullmatch(text, *x)]
     parts = [
         (start + a, 3, start + b)
         for start, end in rest
@@ -147,20 +158,19 @@ def secret_spans(text: Column | str, vocabulary_path: str, max_chars_per_token:
     return scan(text)
 
 
-def redacted(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every stretch covered by spans replaced by ``mask``; a null text stays null."""
-    # Walk the spans in order, keeping the text between them and the end reached so far.
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("end"))
+def redacted(text: Column | str, spans: Column | str, mask: str = "[secret]") -> Column:
+    """The text with every stretch covered by the sorted ``spans`` replaced by ``mask``; a null text stays null."""
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
-        fresh = span["start"] >= done["end"]
-        return F.struct(
-            F.when(fresh, F.concat(done["kept"], gap, F.lit(mask))).otherwise(done["kept"]).alias("kept"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
+    def redact(text: str | None, spans: list[dict] | None) -> str | None:
+        kept, end = [], 0
+        for span in spans or []:
+            if span["start"] >= end:
+                kept += [text[end : span["start"]], mask]
+            end = max(end, span["end"])
+        return "".join([*kept, text[end:]]) if kept else text
 
-    rest = F.aggregate(
-        spans, start, step, lambda done: F.concat(done["kept"], F.substring(text, done["end"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    @F.arrow_udf("string")
+    def redact_all(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(map(redact, texts.to_pylist(), found.to_pylist()), pa.string())
+
+    return redact_all(text, spans)

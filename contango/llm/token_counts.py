@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contango.llm.vocabularies import byte_level
+from contango.llm.vocabularies import byte_level, byte_level_ids
 
 
 def token_count(text: Column | str, vocabulary_path: str) -> Column:
@@ -20,18 +20,16 @@ def token_count(text: Column | str, vocabulary_path: str) -> Column:
     @F.arrow_udf("bigint")
     def count(column: pa.Array) -> pa.Array:
         vocabulary = byte_level(vocabulary_path)
-        return pa.array(
-            [len(vocabulary.encode_to_numpy(v.as_py() or "", disallowed_special=())) for v in column], type=pa.int64()
-        )
+        return pa.array([len(byte_level_ids(vocabulary, v.as_py() or "")) for v in column], type=pa.int64())
 
     return count(text)
 
 
 def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     """(length, documents) for every length that occurs; rows of a null length are not counted."""
-    return lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).alias("length")).agg(
-        F.count("*").alias("documents")
-    )
+    # Null lengths are dropped by their count: a filter on the length itself would compute it twice.
+    counted = lengths.groupBy(F.col(length).alias("length")).agg(F.count(length).alias("documents"))
+    return counted.where("documents > 0")
 
 
 def limit_report(histogram: DataFrame) -> DataFrame:
