@@ -50,5 +50,7 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError("the links still change after 199 steps")
     found = edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
     return found.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())

@@ -50,7 +50,7 @@ def test_embedding_links(spark):
     x[100:140] = x[0] + 0.1 * r.normal(size=(40, 16))
     x[200:205] = x[1]
     rows = [(k, v.tolist()) for k, v in enumerate(x)]
-    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0, None] * 8), (904, [1.0])]
+    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0, None] * 8), (904, [1.0]), (905, [])]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     got = {r.vec_id: r for r in embedding_dedup.near_duplicates(df).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -62,6 +62,26 @@ def test_embedding_links(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k for k, _ in odd)
 
 
+def test_embedding_links_of_several_lengths(spark, monkeypatch):
+    """Few vectors a cell and one visit each leave links that only one end comes across; both ends count them."""
+    monkeypatch.setattr(embedding_dedup, "PER_CELL", 20)
+    r = np.random.default_rng(6)
+    rows, want = [], {}
+    for size, first in ((2, 0), (3, 1000), (16, 2000)):
+        x = np.repeat(r.normal(size=(60, size)), 5, axis=0) + 0.1 * r.normal(size=(300, size))
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        rows += [(first + k, v.tolist()) for k, v in enumerate(x)]
+        want |= {first + k: int(n) - 1 for k, n in enumerate((unit @ unit.T >= 0.9).sum(axis=1))}
+    df = spark.createDataFrame([*rows, (5000, [2.0]), (5001, [3.0])], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(df, recall=1.0).collect()}
+    assert got == want | {5000: 1, 5001: 1}
+    monkeypatch.setattr(embedding_dedup, "LEAST_VISITS", 1)
+    monkeypatch.setattr(embedding_dedup, "visits_needed", lambda *_: -1)
+    lossy = [r for r in embedding_dedup.near_duplicates(df.where("vec_id >= 2000")).collect() if r.vec_id < 5000]
+    assert 0 < sum(r.n_links for r in lossy) < sum(n for k, n in want.items() if k >= 2000)
+    assert sum(r.n_links for r in lossy) % 2 == 0 and all(r.n_links <= want[r.vec_id] for r in lossy)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     other = spark.createDataFrame([(900, 901), (901, 901), (None, 5)], "a long, b long")
