@@ -23,6 +23,18 @@ def clean_closes(current: DataFrame, windows: DataFrame) -> DataFrame:
     return kept.select("security", "contract", "log_s", "close")
 
 
+def clean_closes_of_versions(parsed: DataFrame, windows: DataFrame) -> DataFrame:
+    """:func:`clean_closes` of the current versions, from parsed quotes that hold every version.
+
+    Weekdays and windows depend on contract and date alone, so they filter the
+    quotes before the shuffle that chooses the current version.
+    """
+    q = parsed.where(is_weekday("log_s")).select("contract", "log_s", "close", "revised_at")
+    kept = in_windows(q, windows, "log_s", window_security="security")
+    current = F.max(F.struct("revised_at", "close"))["close"].alias("close")
+    return kept.groupBy("security", "contract", "log_s").agg(current).where(F.col("close") != 0)
+
+
 def quotes_in_text_range(quotes: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Raw quotes whose ``log_s`` text lies in [start, end].
 

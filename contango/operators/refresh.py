@@ -111,13 +111,13 @@ def advance_progress(
     """Progress after a refresh: one row per security of ``progress``.
 
     Stale securities move to the business day before ``as_of`` only when both
-    stages ran; a stale security with bars written becomes intraday.  Others
-    keep their values.
+    stages ran; a stale security in ``bars``, those this refresh wrote bars for,
+    becomes intraday if the intraday stage ran.  Others keep their values.
     """
     flagged = stale.select("security").withColumn("_stale", F.lit(True))
     p = progress.join(small_side(flagged, "stale securities"), "security", "left")
     is_stale = F.coalesce(F.col("_stale"), F.lit(False))
-    if bars is not None:
+    if intraday and bars is not None:
         with_bars = bars.select("security").distinct().withColumn("_bars", F.lit(True))
         p = p.join(small_side(with_bars, "securities with bars"), "security", "left")
         has_bars = F.coalesce(F.col("_bars"), F.lit(False))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,21 +54,21 @@ class Inputs:
     def _folder(self) -> str:
         return new_run_dir(self.spark, "dimensions")
 
-    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+    def stored(self, name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{self._folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return self._stored("resolved", settings.resolve_settings(self.securities, self.settings))
+        return self.stored("resolved", settings.resolve_settings(self.securities, self.settings))
 
     @cached_property
     def windows(self) -> DataFrame:
-        return self._stored("windows", windows.contract_windows(self.securities, self.resolved))
+        return self.stored("windows", windows.contract_windows(self.securities, self.resolved))
 
     @cached_property
     def lifetimes(self) -> DataFrame:
-        return self._stored("lifetimes", catalog.explode_contracts(self.securities))
+        return self.stored("lifetimes", catalog.explode_contracts(self.securities))
 
     @cached_property
     def bad_contracts(self) -> DataFrame:
@@ -100,6 +101,15 @@ class Inputs:
         keep = [c for c in ("tick_id", "security", "contract", "ts", "value", "volume", "trade_date") if c in self.prints.columns]
         return self.prints.where(F.col("value").isNotNull()).select(*keep)
 
+    def clean_ticks_where(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Clean prints that pass ``keep`` (from frame to frame).
+
+        They are filtered before replays are removed, so only they are shuffled.
+        """
+        if self.prints is None:
+            return keep(feeds.priced_ticks(self.ticks)).distinct()
+        return keep(self.clean_ticks)
+
     @cached_property
     def quotes(self) -> DataFrame:
         return self.table("daily_quotes")

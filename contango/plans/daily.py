@@ -49,7 +49,7 @@ def price_key_violations_job(spark: SparkSession, base: str) -> DataFrame:
 def clean_closes_job(spark: SparkSession, base: str) -> DataFrame:
     """Usable weekday closes of each contract inside its retention window."""
     i = Inputs(spark, base)
-    return closes.clean_closes(i.current_quotes, i.windows)
+    return closes.clean_closes_of_versions(feeds.parsed_quotes(i.quotes), i.windows)
 
 
 def scan_daily_job(
@@ -77,15 +77,11 @@ def tradable_closes(i: Inputs, quotes: DataFrame | None = None, contracts: DataF
     the current version is chosen, so an incremental refresh shuffles only
     the quotes of the contracts it recomputes.
     """
-    if quotes is None and contracts is None:
-        current = i.current_quotes
-    else:
-        raw = i.quotes if quotes is None else quotes
-        if contracts is not None:
-            names = contracts.select("contract").distinct()
-            raw = raw.join(small_side(names, "contracts"), "contract", "left_semi")
-        current = feeds.current_quotes(raw)
-    c = closes.clean_closes(current, i.windows)
+    raw = i.quotes if quotes is None else quotes
+    if contracts is not None:
+        names = contracts.select("contract").distinct()
+        raw = raw.join(small_side(names, "contracts"), "contract", "left_semi")
+    c = closes.clean_closes_of_versions(feeds.parsed_quotes(raw), i.windows)
     c = c.join(i.kept, "security", "left_semi")
     return drop_bad_contracts(c, i.bad_contracts)
 

@@ -34,7 +34,7 @@ def contract_windows_job(spark: SparkSession, base: str) -> DataFrame:
 def ticks_in_windows_job(spark: SparkSession, base: str) -> DataFrame:
     """Clean prints inside their contract's retention window."""
     i = Inputs(spark, base)
-    return ticks_in_windows(i.clean_ticks, i.windows)
+    return i.clean_ticks_where(lambda t: ticks_in_windows(t, i.windows))
 
 
 def intraday_bars_job(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +45,7 @@ def intraday_bars_job(spark: SparkSession, base: str) -> DataFrame:
 def multi_granularity_bars_job(spark: SparkSession, base: str) -> DataFrame:
     """Bars at each security's configured granularities from prints inside windows."""
     i = Inputs(spark, base)
-    return bars.multi_granularity_bars(ticks_in_windows(i.clean_ticks, i.windows), i.resolved)
+    return bars.multi_granularity_bars(i.clean_ticks_where(lambda t: ticks_in_windows(t, i.windows)), i.resolved)
 
 
 def bucket_vwap_series_job(spark: SparkSession, base: str, contract: str = HOT_CONTRACT) -> DataFrame:

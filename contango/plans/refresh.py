@@ -91,9 +91,10 @@ class Refresh:
         c = tradable_closes(self.i, contracts=self.plan)
         return c.join(small_side(self.plan.select("security", "contract"), "plan"), ["security", "contract"], "left_semi")
 
+    @cached_property
     def fresh_bars(self) -> DataFrame:
-        """Bars of the planned contracts (eligible securities only), over their whole windows."""
-        return store_bars(self.i, self.plan.select("contract"))
+        """Bars of the planned contracts (eligible securities only) over their whole windows, staged once."""
+        return self.store.stage("fresh-bars", store_bars(self.i, self.plan.select("contract")))
 
     def _merge(self, table: str, fresh: DataFrame, keys) -> None:
         stored = self.store.read(table) if self.store.exists(table) else None
@@ -107,11 +108,11 @@ class Refresh:
 
     def write_closes(self) -> None:
         if self.daily:
-            self._merge("daily_close", self.fresh_closes(), ["contract"])
+            self._merge("daily_close", self.store.stage("fresh-closes", self.fresh_closes()), ["contract"])
 
     def write_bars(self) -> None:
         if self.intraday:
-            self._merge("bars", self.fresh_bars(), ["contract", "granularity", "bucket"])
+            self._merge("bars", self.fresh_bars, ["contract", "granularity", "bucket"])
 
     def write_snapshot(self) -> None:
         snap = catalog.securities_snapshot(self.i.securities).join(
@@ -136,13 +137,12 @@ class Refresh:
     def windows_lifetimes(self) -> DataFrame:
         return catalog.drop_bad_contracts(self.i.lifetimes, self.i.bad_contracts)
 
-    def advanced_progress(self) -> DataFrame:
-        return refresh.advance_progress(
-            self.progress, self.stale, securities_with_bars(self.i), self.as_of, daily=self.daily, intraday=self.intraday
-        )
+    def advanced_progress(self, bars: DataFrame) -> DataFrame:
+        """Progress after the refresh; ``bars`` names the securities for which it writes bars."""
+        return refresh.advance_progress(self.progress, self.stale, bars, self.as_of, daily=self.daily, intraday=self.intraday)
 
     def save_progress(self) -> None:
-        self.store.replace("progress", self.advanced_progress())
+        self.store.replace("progress", self.advanced_progress(self.fresh_bars if self.intraday else self.stale.limit(0)))
 
     def run(self, dry_run: bool = False) -> DataFrame:
         """Run every step; progress is saved last.  A dry run returns the plan and writes nothing.
@@ -200,11 +200,11 @@ def advance_progress_job(spark: SparkSession, base: str) -> DataFrame:
     """Progress of every catalog security after a refresh with both stages on.
 
     Computed without writing: stale securities move to the business day
-    before the run date, and become intraday when the bar store has bars
-    for them.
+    before the run date, and become intraday when the refresh writes bars
+    for them, that is when a planned contract of theirs has bars.
     """
     r = Refresh(spark, base, Store.fresh(spark))
-    return r.advanced_progress()
+    return r.advanced_progress(securities_with_bars(r.i, r.plan.select("contract")))
 
 
 def update_store_job(spark: SparkSession, base: str) -> DataFrame:
@@ -275,6 +275,6 @@ SELECT r.security,
        CASE WHEN s.security IS NOT NULL AND h.security IS NOT NULL THEN true ELSE r.intraday END AS intraday
 FROM resolved r
 LEFT JOIN stale s ON s.security = r.security
-LEFT JOIN (SELECT DISTINCT security FROM bar_store) h ON h.security = r.security
+LEFT JOIN (SELECT DISTINCT security FROM bar_store WHERE contract IN (SELECT contract FROM plan)) h ON h.security = r.security
 """
 )

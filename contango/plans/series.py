@@ -18,16 +18,14 @@ from contango.sources.store import Store
 from contango.sources.tables import read_series
 
 
-def storable_ticks(i: Inputs, contracts: DataFrame | None = None, prints: DataFrame | None = None) -> DataFrame:
-    """Clean prints of eligible securities and non-excluded contracts inside retention windows.
+def storable(i: Inputs, prints: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
+    """The prints of eligible securities and non-excluded contracts inside retention windows.
 
     ``contracts`` (a frame with a ``contract`` column) further limits the
     prints to those contracts.  The small filters are applied before the
-    window join, so excluded prints never reach the aggregation.  ``prints``
-    replaces the clean prints (for checks that do not need replays removed).
+    window join, so excluded prints never reach the aggregation.
     """
-    t = i.clean_ticks if prints is None else prints
-    t = t.join(i.eligible, "security", "left_semi")
+    t = prints.join(i.eligible, "security", "left_semi")
     t = catalog.drop_bad_contracts(t, i.bad_contracts)
     w = i.windows
     if contracts is not None:
@@ -41,11 +39,11 @@ def storable_ticks(i: Inputs, contracts: DataFrame | None = None, prints: DataFr
 
 def store_bars(i: Inputs, contracts: DataFrame | None = None) -> DataFrame:
     """Multi-granularity bars of eligible, kept securities and non-excluded contracts."""
-    return bars.multi_granularity_bars(storable_ticks(i, contracts), i.resolved)
+    return bars.multi_granularity_bars(i.clean_ticks_where(lambda t: storable(i, t, contracts)), i.resolved)
 
 
-def securities_with_bars(i: Inputs) -> DataFrame:
-    """Securities for which the bar store holds at least one bar.
+def securities_with_bars(i: Inputs, contracts: DataFrame | None = None) -> DataFrame:
+    """Securities for which the bar store holds at least one bar, of the given ``contracts`` if any are given.
 
     A security has bars when one of its storable prints falls in a window and
     its configured granularity list is not empty.  A replayed print changes
@@ -53,7 +51,7 @@ def securities_with_bars(i: Inputs) -> DataFrame:
     no print is shuffled, only one row per security per task.
     """
     lists = bars.granularity_lists(i.resolved).where(F.size("granularities") > 0).select("security")
-    t = storable_ticks(i, prints=feeds.priced_ticks(i.ticks)).select("security")
+    t = storable(i, feeds.priced_ticks(i.ticks), contracts).select("security")
     return t.join(small_side(lists, "granularity lists"), "security", "left_semi").distinct()
 
 

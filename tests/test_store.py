@@ -169,7 +169,7 @@ def test_empty_result_writes_nothing(spark):
 
 
 def test_replaced_table_changes_the_next_result(spark, small, tmp_path):
-    shutil.copytree(small, tmp_path / "t")
+    shutil.copytree(small, tmp_path / "t", copy_function=shutil.copyfile)
     base = str(tmp_path / "t")
     before = normalize.build_security_dim_job(spark, base).count()
     sheet = spark.read.parquet(f"{base}/contract_sheet.parquet").toPandas()
@@ -192,7 +192,7 @@ def test_partition_that_ends_up_empty_is_cleared(spark):
 
 
 def test_refresh_obeys_edited_settings(spark, small, tmp_path):
-    shutil.copytree(small, tmp_path / "t")
+    shutil.copytree(small, tmp_path / "t", copy_function=shutil.copyfile)
     base = str(tmp_path / "t")
     store = Store.fresh(spark, "test-edited-settings")
     first = Refresh(spark, base, store)

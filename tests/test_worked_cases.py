@@ -102,6 +102,6 @@ def test_progress_with_intraday_stage_off(spark):
     stale = spark.createDataFrame([("S", D(2024, 4, 1))], "security string, current_through date")
     with_bars = spark.createDataFrame([("S",)], "security string")
     (off,) = refresh.advance_progress(progress, stale, with_bars, D(2024, 4, 22), intraday=False).collect()
-    assert off.current_through == D(2024, 4, 1)
+    assert off.current_through == D(2024, 4, 1) and off.intraday is None
     (on,) = refresh.advance_progress(progress, stale, with_bars, D(2024, 4, 22)).collect()
     assert on.current_through == D(2024, 4, 19) and on.intraday is True
