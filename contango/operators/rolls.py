@@ -134,6 +134,26 @@ def front_series(adjusted: DataFrame, suffix: str = ":FRONT:V1") -> DataFrame:
     )
 
 
+def rolling_volatility(adjusted: DataFrame, returns: DataFrame, volumes: DataFrame, days: int = 30) -> DataFrame:
+    """Volatility of returns and mean volume over the last ``days`` calendar days of each date of a series.
+
+    ``adjusted`` names the held contract of every (security, log_s), ``returns``
+    holds the series' (security, log_s, value), and ``volumes`` the contracts'
+    (contract, log_s, volume).  Periods run on across rolls.  The volatility is
+    the sample standard deviation, null for fewer than two returns.
+    """
+    held = adjusted.select("security", "log_s", "contract")
+    rows = held.join(returns, ["security", "log_s"], "left").join(volumes, ["contract", "log_s"], "left")
+    period = Window.partitionBy("security").orderBy(F.unix_date("log_s")).rangeBetween(1 - days, 0)
+    return rows.select(
+        "security",
+        "log_s",
+        F.count("value").over(period).alias("n_returns"),
+        F.stddev_samp("value").over(period).alias("volatility"),
+        F.avg("volume").over(period).alias("average_volume"),
+    )
+
+
 def nth_trading_day_before(date: Column | str, n: int, holidays: Column) -> Column:
     """The ``n``-th day before ``date`` that is neither on a weekend nor in the array ``holidays``.
 

@@ -9,11 +9,15 @@ from contango.functions.buckets import utc_date
 from contango.functions.dates import is_weekday
 from contango.operators import asof
 from contango.operators.activity import activity_report
+from contango.operators.closes import clean_closes_of_versions
 from contango.operators.joins import small_side
+from contango.operators.spreads import calendar_spreads, overlapping_contracts
+from contango.operators.trade_sizes import daily_sizes, size_quantiles
 from contango.operators.volume_bars import hourly_running_lots, volume_bars
 from contango.plans.context import Inputs
-from contango.plans.sqltext import CLEAN_TICKS_CTE, CURRENT_QUOTES_CTE, utc_ts
+from contango.plans.sqltext import CLEAN_TICKS_CTE, CURRENT_QUOTES_CTE, clean_closes_cte, utc_ts, windows_cte
 from contango.sources import feeds
+from contango.sources.store import Store
 
 
 def weekday_closes(i: Inputs) -> DataFrame:
@@ -52,6 +56,55 @@ def activity_report_job(spark: SparkSession, base: str) -> DataFrame:
     return activity_report(Inputs(spark, base).clean_ticks)
 
 
+def trade_size_quantiles_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Write a summary of trade sizes per security and day, and answer each month's quantiles from the summaries."""
+    i = Inputs(spark, base)
+    store = store or Store.fresh(spark)
+    store.write("trade_sizes", daily_sizes(feeds.distinct_ticks(i.ticks)))
+    if not store.exists("trade_sizes"):
+        return spark.createDataFrame([], "security string, month date, n_prints bigint, p50 double, p90 double, p99 double")
+    month = F.trunc("log_s", "month").alias("month")
+    return size_quantiles(store.read("trade_sizes"), "security", month)
+
+
+def calendar_spreads_job(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of a security's contracts with overlapping windows and their average price difference."""
+    i = Inputs(spark, base)
+    pairs = i.stored("pairs", overlapping_contracts(i.windows))
+    closes = i.stored("closes", clean_closes_of_versions(feeds.parsed_quotes(i.quotes), i.windows))
+    return calendar_spreads(pairs, closes)
+
+
+# Trade sizes of every month in order: the exact number, and the value at each quantile's rank.
+TRADE_SIZES_SQL = f"""
+SELECT security, CAST(date_trunc('month', {utc_ts("ts")}) AS DATE) AS month, list_sort(list(volume)) AS sizes
+FROM (SELECT DISTINCT tick_id, security, ts, volume FROM ticks WHERE volume IS NOT NULL AND NOT isnan(volume))
+GROUP BY 1, 2
+"""
+
+# Every pair of windows of a security that share a day, compared pairwise.
+CALENDAR_SPREADS_SQL = (
+    "WITH "
+    + CURRENT_QUOTES_CTE
+    + ","
+    + windows_cte()
+    + ","
+    + clean_closes_cte()
+    + """,
+pairs AS (
+  SELECT a.security, a.contract AS near, b.contract AS far, greatest(a.start_date, b.start_date) AS overlap_start,
+         least(a.end_date, b.end_date) AS overlap_end
+  FROM windows a JOIN windows b ON a.security = b.security
+    AND (a.expiry < b.expiry OR (a.expiry = b.expiry AND CAST(a.contract AS BLOB) < CAST(b.contract AS BLOB)))
+    AND greatest(a.start_date, b.start_date) <= least(a.end_date, b.end_date)
+)
+SELECT p.security, near, far, overlap_start, overlap_end, CAST(overlap_end - overlap_start + 1 AS INTEGER) AS overlap_days,
+       count(y.close) AS shared_closes, avg(y.close - x.close) AS mean_spread
+FROM pairs p LEFT JOIN clean_closes x ON x.contract = p.near LEFT JOIN clean_closes y ON y.contract = p.far AND y.log_s = x.log_s
+GROUP BY ALL
+"""
+)
+
 # The latest earlier weekday close of each clean print.
 TICKS_WITH_LAST_CLOSE_SQL = (
     "WITH "

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contango.operators import rolls
 from contango.plans.context import Inputs
@@ -41,6 +42,16 @@ def build_front_series_job(spark: SparkSession, base: str, store: Store | None =
     return store.read("series_values", schema=values.schema)
 
 
+def rolling_volatility_job(spark: SparkSession, base: str) -> DataFrame:
+    """Volatility and average volume of each security's series over the last 30 days, for sizing positions."""
+    store = Store.fresh(spark)
+    adjusted = store.stage("adjusted", _adjusted(spark, base, store))
+    values = rolls.front_series(adjusted, suffix="").where("field = 'return'")
+    returns = values.select(F.col("series_key").alias("security"), "log_s", "value")
+    volumes = Inputs(spark, base).current_quotes.select("contract", "log_s", "volume")
+    return rolls.rolling_volatility(adjusted, returns, volumes)
+
+
 def roll_schedule_check_job(spark: SparkSession, base: str) -> DataFrame:
     """The hand-kept roll schedule against the one that expiries and holidays imply."""
     i = Inputs(spark, base)
@@ -111,6 +122,22 @@ adjusted AS (
 
 BACK_ADJUSTED_SERIES_SQL = _ADJUSTED_CTES + "\nSELECT * FROM adjusted"
 
+# Returns and volumes of the 30 days up to each date, joined by range.
+ROLLING_VOLATILITY_SQL = (
+    _ADJUSTED_CTES
+    + """,
+steps AS (
+  SELECT a.*, v.volume, lag(a.close) OVER w AS c0, lag(adjusted_close) OVER w AS a0, lag(missing_gaps) OVER w AS m0
+  FROM adjusted a LEFT JOIN prices_view v ON v.contract = a.contract AND v.log_s = a.log_s
+  WINDOW w AS (PARTITION BY a.security ORDER BY a.log_s)
+),
+valued AS (SELECT *, CASE WHEN m0 = missing_gaps AND c0 > 0 THEN (adjusted_close - a0) / c0 END AS r FROM steps)
+SELECT a.security, a.log_s, count(b.r) AS n_returns, stddev_samp(b.r) AS volatility, avg(b.volume) AS average_volume
+FROM valued a JOIN valued b ON b.security = a.security AND b.log_s BETWEEN a.log_s - 29 AND a.log_s
+GROUP BY a.security, a.log_s
+"""
+)
+
 # Close and return rows of every security.
 BUILD_FRONT_SERIES_SQL = (
     _ADJUSTED_CTES

@@ -40,6 +40,9 @@ PARTITIONS = {
     "live_bars": ("log_s",),
     "live_prices": ("log_month",),
     "live_quarantine_quotes": ("batch_id",),
+    "live_silences": ("batch_id",),
+    "live_stretches": ("log_s",),
+    "trade_sizes": ("security",),
 }
 
 # Types of the partition columns.  Reads declare them instead of letting Spark

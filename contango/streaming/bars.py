@@ -39,6 +39,22 @@ def _replace_bars(current: DataFrame, fresh: DataFrame) -> DataFrame:
     return current.join(fresh.select(*BAR_KEY), list(BAR_KEY), "left_anti").unionByName(fresh)
 
 
+def arrival_name(origin: str, batch_id: int) -> str:
+    """A micro-batch's name in the stored prints; ``origin`` tells streams apart that write to one store."""
+    return f"{zlib.crc32(origin.encode()):08x}-{batch_id}"
+
+
+def touched_days(store: Store, batch: DataFrame, arrival: str, key: str) -> DataFrame | None:
+    """Store the batch's prints and return all stored prints of the days it touched, for each ``key`` it holds."""
+    prints = feeds.distinct_ticks(batch).withColumns({"trade_date": utc_date("ts"), "arrival": F.lit(arrival)})
+    store.write(PRINTS, prints, replace_partitions=True)
+    if not store.exists(PRINTS):
+        return None
+    stored = store.read(PRINTS)
+    touched = stored.where(F.col("arrival") == arrival).select("trade_date", key).distinct()
+    return stored.join(small_side(touched, f"touched {key} days"), ["trade_date", key], "left_semi")
+
+
 class BarSink:
     """``foreachBatch`` sink storing prints and upserting the bars they touch.
 
@@ -49,17 +65,12 @@ class BarSink:
     def __init__(self, store: Store, granularities=(15, 120), origin: str = ""):
         self.store = store
         self.granularities = granularities
-        self.origin = zlib.crc32(origin.encode())
+        self.origin = origin
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        arrival = f"{self.origin:08x}-{batch_id}"
-        prints = feeds.distinct_ticks(batch).withColumns({"trade_date": utc_date("ts"), "arrival": F.lit(arrival)})
-        self.store.write(PRINTS, prints, replace_partitions=True)
-        if not self.store.exists(PRINTS):
+        days = touched_days(self.store, batch, arrival_name(self.origin, batch_id), "contract")
+        if days is None:
             return
-        stored = self.store.read(PRINTS)
-        touched = stored.where(F.col("arrival") == arrival).select("trade_date", "contract").distinct()
-        days = stored.join(small_side(touched, "touched contract days"), ["trade_date", "contract"], "left_semi")
         self.store.merge(TABLE, intraday_bars(feeds.clean_ticks(days), self.granularities), _replace_bars)
         self.store.drop_staging()
 

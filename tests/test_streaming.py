@@ -125,3 +125,31 @@ def test_replaying_a_micro_batch_changes_nothing(spark):
     once = sorted(map(tuple, bar_stream.live_bars(store).collect()))
     bar_sink(prints, 3)
     assert sorted(map(tuple, bar_stream.live_bars(store).collect())) == once and len(once) == 1
+
+
+def test_silence_alert_is_raised_closed_and_not_repeated(spark, tmp_path):
+    from contango.streaming import silence
+
+    store, source = Store(spark, str(tmp_path / "store")), str(tmp_path / "source")
+
+    def day(n, hour=12):
+        return dt.datetime(2026, 6, n, hour, tzinfo=dt.timezone.utc)
+
+    expiries = [("S", [("A", None), ("B", dt.date(2026, 6, 12))])]
+    securities = spark.createDataFrame(expiries, "security string, expiry_map array<struct<contract string, expiry date>>")
+
+    def arrive(*prints):
+        rows = [(k, "S", c, t, None, 1.0, t) for k, (c, t) in enumerate(prints)]
+        spark.createDataFrame(rows, TICK_SCHEMA).write.mode("append").parquet(source)
+        return found()
+
+    def found():
+        silence.start_silence_stream(spark, source, store, str(tmp_path / "checkpoint")).awaitTermination()
+        rows = silence.silence_alerts(store, securities).orderBy("silent_since").collect()
+        return [(r.contract, r.silent_since.day, r.alert_at.day, r.resumed_at and r.resumed_at.day) for r in rows]
+
+    assert arrive(("A", day(1)), ("A", day(3)), ("B", day(5))) == []
+    assert arrive(("B", day(7)), ("B", day(7, 13))) == [("A", 3, 7, None)]  # still silent
+    assert found() == [("A", 3, 7, None)]  # a restart without new prints
+    assert arrive(("A", day(9)), ("A", day(9))) == [("A", 3, 7, 9)]
+    assert arrive(("A", day(20))) == [("A", 3, 7, 9), ("B", 7, 11, None), ("A", 9, 13, 20)]
