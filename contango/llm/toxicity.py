@@ -35,6 +35,10 @@ FOUND_TYPE = "struct<score:double,spans:array<struct<start:int,end:int,score:dou
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
 
+# Text scored at once; tags and marginals take about 60 bytes per byte of text.
+SCORED_BYTES = 1 << 20
+
+
 class Field(NamedTuple):
     """Weights of words and stems that have one (by sorted hash), of every word, and of tag pairs."""
 
@@ -181,7 +185,7 @@ def toxic_spans(text: Column | str, field: Field, context: SparkContext, noise:
     @F.arrow_udf(FOUND_TYPE)
     def find(column: pa.Array) -> pa.Array:
         out = []
-        for i, j, part in texts(column):
+        for i, j, part in texts(column, SCORED_BYTES):
             found, chance = tag(part, shared.value)
             clear = np.log1p(-np.minimum(np.where(chance >= noise, chance, 0), 1 - 1e-9))
             scores = 1 - np.exp(segment_sums(clear, found.bounds))
