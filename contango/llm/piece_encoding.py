@@ -32,6 +32,8 @@ from contango.session import new_run_dir
 
 MARKER = "▁"
 FREQUENT = 1_000_000
+# Text whose distinct words are listed at once; a longer text is a list of its own.
+TABLE_BYTES = 4 << 20
 
 
 @functools.lru_cache(maxsize=2)
@@ -54,7 +56,7 @@ def marked_words(column: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     column = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), nothing), MARKER, " ")
     column = pc.if_else(pc.equal(column, nothing), nothing, pc.binary_join_element_wise(nothing, column, space))
-    for _, _, part in texts(column):
+    for _, _, part in texts(column, TABLE_BYTES):
         space, line = part.data == 32, part.data == 10
         starts = space | line
         starts[1:] &= ~(space[1:] & space[:-1])

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once; temporaries take about 40 bytes per byte of text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
