@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contango.operators import closes
 from contango.operators.catalog import drop_bad_contracts
+from contango.operators.history import price_history
 from contango.operators.joins import small_side
 from contango.plans.context import Inputs
 from contango.plans.sqltext import (
@@ -36,6 +37,17 @@ def load_daily_quotes_job(spark: SparkSession, base: str, store: Store | None =
     )
 
 
+def quote_history_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Write every version of each daily price with its time of validity; return the history as stored.
+
+    :func:`contango.operators.history.known_at` reads from it what was known at some time.
+    """
+    store = store or Store.fresh(spark)
+    history = price_history(feeds.parsed_quotes(Inputs(spark, base).quotes))
+    store.write("price_history", history)
+    return store.read("price_history", schema=history.schema).select(*history.columns)
+
+
 def quarantined_quotes_job(spark: SparkSession, base: str) -> DataFrame:
     """Quote rows whose trading date is not a valid YYYY-MM-DD date, as the daily load sets them aside."""
     return feeds.unreadable_quotes(Inputs(spark, base).quotes)
@@ -140,6 +152,26 @@ SELECT security, contract, log_s, open, close, volume, high, low, open_interest
 """
 )
 
+# Every version of a daily price: the current one among the quotes revised up to its time.
+QUOTE_HISTORY_SQL = """
+WITH q AS (
+  SELECT * REPLACE (CAST(try_strptime(log_s, '%Y-%m-%d') AS DATE) AS log_s, nullif(open, 'nan') AS open,
+                    nullif(close, 'nan') AS close, nullif(volume, 'nan') AS volume, nullif(high, 'nan') AS high,
+                    nullif(low, 'nan') AS low, nullif(open_interest, 'nan') AS open_interest)
+  FROM daily_quotes
+  WHERE regexp_full_match(log_s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(log_s, '%Y-%m-%d') IS NOT NULL
+),
+versions AS (
+  SELECT DISTINCT ON (contract, log_s, revised_at) * FROM q
+  ORDER BY close DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST, high DESC NULLS LAST,
+           low DESC NULLS LAST, open_interest DESC NULLS LAST, security
+)
+SELECT security, contract, log_s, open, close, volume, high, low, open_interest, timezone('UTC', revised_at) AS valid_from,
+       timezone('UTC', (SELECT min(n.revised_at) FROM versions n
+                        WHERE n.contract = v.contract AND n.log_s = v.log_s AND n.revised_at > v.revised_at)) AS valid_to
+FROM versions v
+"""
+
 # Duplicate (contract, log_s) pairs of the raw quotes.
 PRICE_KEY_VIOLATIONS_SQL = """
 WITH q AS (

@@ -1,4 +1,4 @@
-"""Reports that set prints against closes and volumes: last closes, volume bars, activity."""
+"""Reports that set prints against closes and volumes: last closes, reconciliation, volume bars, activity, curves."""
 
 from __future__ import annotations
 
@@ -9,20 +9,23 @@ from contango.functions.buckets import utc_date
 from contango.functions.dates import is_weekday
 from contango.operators import asof
 from contango.operators.activity import activity_report
-from contango.operators.closes import clean_closes_of_versions
+from contango.operators.closes import clean_closes_of_versions, quotes_in_text_range
+from contango.operators.curve import futures_curve
 from contango.operators.joins import small_side
+from contango.operators.reconcile import daily_ranges, reconcile_closes
 from contango.operators.spreads import calendar_spreads, overlapping_contracts
 from contango.operators.trade_sizes import daily_sizes, size_quantiles
 from contango.operators.volume_bars import hourly_running_lots, volume_bars
 from contango.plans.context import Inputs
+from contango.plans.daily import CLOSE_STORE_CTES, tradable_closes
 from contango.plans.sqltext import CLEAN_TICKS_CTE, CURRENT_QUOTES_CTE, clean_closes_cte, utc_ts, windows_cte
 from contango.sources import feeds
 from contango.sources.store import Store
 
 
-def weekday_closes(i: Inputs) -> DataFrame:
+def weekday_closes(quotes: DataFrame) -> DataFrame:
     """The current close of each contract and weekday that has one other than exactly zero."""
-    parsed = feeds.parsed_quotes(i.quotes).where(F.col("log_s").isNotNull() & is_weekday("log_s"))
+    parsed = feeds.parsed_quotes(quotes).where(F.col("log_s").isNotNull() & is_weekday("log_s"))
     current = F.max(F.struct("revised_at", "close"))["close"].alias("close")
     return parsed.groupBy("contract", "log_s").agg(current).where(F.col("close") != 0)
 
@@ -31,7 +34,7 @@ def ticks_with_last_close_job(spark: SparkSession, base: str) -> DataFrame:
     """Each clean print with its contract's latest earlier close, to find prints far from the market."""
     i = Inputs(spark, base)
     days = feeds.priced_ticks(i.ticks).select("contract", utc_date("ts").alias("log_s")).distinct()
-    last = i.stored("last_closes", asof.last_values_before(days, weekday_closes(i), "contract", "log_s"))
+    last = i.stored("last_closes", asof.last_values_before(days, weekday_closes(i.quotes), "contract", "log_s"))
     prints = i.clean_ticks.select("tick_id", "contract", "ts", "value")
     joined = asof.join_last_values(prints, small_side(last, "last closes"), "contract", utc_date("ts"))
     return joined.select(
@@ -45,6 +48,25 @@ def ticks_with_last_close_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def reconcile_closes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each weekday close against the range of its day's prints, to find wrong closes and missing data.
+
+    Covers the dates from the first print to the last one.
+    """
+    i = Inputs(spark, base)
+    first, last = i.ticks.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
+    # Without prints there is no period to compare, and an empty range of dates keeps no close.
+    closes = weekday_closes(quotes_in_text_range(i.quotes, first, last) if first else i.quotes.limit(0))
+    prints = feeds.priced_ticks(i.ticks).where((F.col("value") != 0) & is_weekday(utc_date("ts")))
+    return reconcile_closes(closes, daily_ranges(prints))
+
+
+def futures_curve_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each security's daily curve of tradable contracts, with the price step from one to the next."""
+    i = Inputs(spark, base)
+    return futures_curve(tradable_closes(i), i.windows)
+
+
 def volume_bars_job(spark: SparkSession, base: str, size: int = 500) -> DataFrame:
     """Bars of 500 lots, so that busy hours get more bars."""
     i = Inputs(spark, base)
@@ -75,6 +97,48 @@ def calendar_spreads_job(spark: SparkSession, base: str) -> DataFrame:
     return calendar_spreads(pairs, closes)
 
 
+# Weekday closes and prints of every contract and date between the first print and the last one.
+RECONCILE_CLOSES_SQL = (
+    "WITH "
+    + CLEAN_TICKS_CTE
+    + ","
+    + CURRENT_QUOTES_CTE
+    + f""",
+days AS (
+  SELECT contract, CAST({utc_ts("ts")} AS DATE) AS log_s, count(*) AS n_prints, min(value) AS low, max(value) AS high
+  FROM clean_ticks WHERE value <> 0 GROUP BY ALL
+),
+period AS (SELECT CAST(min({utc_ts("ts")}) AS DATE) AS first_day, CAST(max({utc_ts("ts")}) AS DATE) AS last_day FROM ticks),
+closes AS (SELECT contract, log_s, close FROM current_quotes WHERE close <> 0)
+SELECT contract, log_s, close, coalesce(n_prints, 0) AS n_prints, low, high,
+       CASE WHEN n_prints IS NULL THEN 'no_prints' WHEN close IS NULL THEN 'no_close'
+            WHEN close >= low AND close <= high THEN 'inside' ELSE 'outside' END AS finding
+FROM closes FULL JOIN days USING (contract, log_s), period
+WHERE isodow(log_s) <= 5 AND log_s BETWEEN first_day AND last_day
+"""
+)
+
+# Stored closes up to expiry; a contract's position counts those that expire no later.
+FUTURES_CURVE_SQL = (
+    "WITH "
+    + CLOSE_STORE_CTES
+    + """,
+live AS (
+  SELECT c.*, w.expiry FROM close_store c JOIN windows w ON w.security = c.security AND w.contract = c.contract
+  WHERE c.log_s <= w.expiry
+),
+placed AS (
+  SELECT a.security, a.log_s, a.contract, a.expiry, a.close, CAST(count(*) AS INTEGER) AS position
+  FROM live a JOIN live b ON b.security = a.security AND b.log_s = a.log_s
+    AND (b.expiry < a.expiry OR (b.expiry = a.expiry AND CAST(b.contract AS BLOB) <= CAST(a.contract AS BLOB)))
+  GROUP BY ALL
+)
+SELECT a.security, a.log_s, a.position, a.contract, a.expiry, CAST(a.expiry - a.log_s AS INTEGER) AS days_to_expiry,
+       a.close, a.close - b.close AS step
+FROM placed a LEFT JOIN placed b ON b.security = a.security AND b.log_s = a.log_s AND b.position = a.position - 1
+"""
+)
+
 # Trade sizes of every month in order: the exact number, and the value at each quantile's rank.
 TRADE_SIZES_SQL = f"""
 SELECT security, CAST(date_trunc('month', {utc_ts("ts")}) AS DATE) AS month, list_sort(list(volume)) AS sizes

@@ -6,6 +6,7 @@ Layout (one dataset per table):
 * ``bars``          partitioned by security and granularity (bucket is a column,
                     so a security keeps a few files instead of one per bucket);
 * ``daily_prices``  partitioned by security;
+* ``price_history`` every version of a daily price, partitioned by security;
 * ``ticks``         partitioned by security and trade date;
 * ``securities``, ``contract_map``, ``progress``, ``contracts``, ``settings``
   and the quarantines, unpartitioned.
@@ -32,6 +33,7 @@ PARTITIONS = {
     "daily_close": ("security",),
     "bars": ("security", "granularity"),
     "daily_prices": ("security",),
+    "price_history": ("security",),
     "ticks": ("security", "trade_date"),
     # Tables kept current by the streams: partitioned by time, because late
     # data only touches recent partitions and each micro-batch rewrites the
@@ -62,6 +64,7 @@ SORT_KEYS = {
     "daily_close": ("contract", "log_s"),
     "bars": ("contract", "bucket", "log_s"),
     "daily_prices": ("contract", "log_s"),
+    "price_history": ("contract", "log_s", "valid_from"),
     "ticks": ("contract", "ts"),
     "series_values": ("series_key", "field", "log_s"),
     "live_ticks": ("contract", "ts"),

@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from contango.operators import activity, asof, rolls, sessions, spreads, volume_bars
+from contango.operators import activity, asof, curve, history, reconcile, rolls, sessions, spreads, volume_bars
 from contango.plans import market
+from contango.sources import feeds
 from tests.conftest import data_dir, duck_for
 
 D = dt.date
@@ -31,6 +32,44 @@ def test_last_value_before_a_date(spark):
     assert got == dict(zip(asked, [(D(2026, 6, 4), 10.0), (D(2026, 6, 8), 11.0), (D(2026, 6, 8), 11.0), None, None]))
 
 
+def test_closes_against_prints(spark):
+    rows = [(1, "S", "C", at(1, 9), 10.0, 1.0), (2, "S", "C", at(1, 23, 59), 12.0, 1.0), (3, "S", "C", at(2, 0), 9.0, 1.0)]
+    rows += [rows[0], (4, "S", "D", at(1, 9), -2.0, None)]
+    closes = spark.createDataFrame(
+        [("C", D(2026, 6, 1), 12.0), ("C", D(2026, 6, 2), 9.5), ("D", D(2026, 6, 2), -1.0)], "contract string, log_s date, close double"
+    )
+    found = reconcile.reconcile_closes(closes, reconcile.daily_ranges(spark.createDataFrame(rows, PRINTS))).collect()
+    assert {(r.contract, r.log_s.day): (r.close, r.n_prints, r.low, r.high, r.finding) for r in found} == {
+        ("C", 1): (12, 2, 10, 12, "inside"), ("C", 2): (9.5, 1, 9, 9, "outside"),
+        ("D", 1): (None, 1, -2, -2, "no_close"), ("D", 2): (-1, 0, None, None, "no_prints"),
+    }
+
+
+def test_curve_steps_over_a_contract_without_a_close(spark):
+    day = D(2026, 6, 1)
+    names = [("S", c, day + dt.timedelta(n)) for c, n in (("Z", 10), ("B", 40), ("A", 71), ("C", 71), ("X", -1))]
+    closes = [("S", "Z", day, 70.0), ("S", "A", day, 72.0), ("S", "C", day, -1.0), ("S", "X", day, 5.0), ("S", "B", D(2026, 6, 2), 1.0)]
+    found = curve.futures_curve(
+        spark.createDataFrame(closes, "security string, contract string, log_s date, close double"),
+        spark.createDataFrame(names, "security string, contract string, expiry date"),
+    ).collect()
+    assert sorted((r.position, r.contract, r.days_to_expiry, r.step) for r in found if r.log_s == day) == [
+        (1, "Z", 10, None), (2, "A", 71, 2), (3, "C", 71, -73)
+    ]
+
+
+def test_history_tells_what_was_known(spark):
+    """At any time, the history holds what the daily price table would have been."""
+    quotes = spark.read.parquet(f"{data_dir('odd')}/daily_quotes.parquet")
+    kept = history.price_history(feeds.parsed_quotes(quotes)).cache()
+    times = quotes.selectExpr("percentile_approx(revised_at, array(0.0, 0.3, 0.9, 1.0))").first()[0]
+    for t in times:
+        want = feeds.daily_price_table(quotes.where(quotes.revised_at <= t))
+        got = history.known_at(kept, t)
+        assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+    kept.unpersist()
+
+
 def test_volume_bars_split_no_print(spark):
     lots = [4.0, 7.9, 0.0, 9.0, 25.0, 1.0]
     rows = [(k, "S", "C", at(1 + k, 10), float(k), v) for k, v in enumerate(lots)]
