@@ -16,6 +16,10 @@ each task writes few partition folders and a hot security is split across
 several tasks instead of landing in one.  Replacing part of a table uses
 dynamic partition overwrite: only the partitions present in the new rows are
 replaced.  Reads filter on partition columns, which Spark prunes.
+
+The small tables that a refresh derives from their own contents (see
+``VERSIONED``) are never overwritten: each write adds a version, and reads use
+the newest complete one.  A write that stops part way leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -47,6 +51,9 @@ PARTITIONS = {
     "trade_sizes": ("security",),
 }
 
+VERSIONED = ("securities", "contract_map", "progress", "settings")
+COMPLETE = "_complete"  # marks a version whose files are all written
+
 # Types of the partition columns.  Reads declare them instead of letting Spark
 # infer them from folder names, which would turn a security named like a
 # number into an integer.
@@ -89,18 +96,34 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _file_system(self, path: str):
+        """Hadoop's file system and path object for ``path``."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _versions(self, table: str) -> list[str]:
+        """The version folders of a table, complete or not, oldest first."""
+        fs, folder = self._file_system(f"{self.path(table)}/_versions")
+        return sorted(st.getPath().toString() for st in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def _current(self, table: str) -> str:
+        """The folder to read a table from."""
+        for version in reversed(self._versions(table) if table in VERSIONED else []):
+            fs, marker = self._file_system(f"{version}/{COMPLETE}")
+            if fs.exists(marker):
+                return version
+        return self.path(table)
+
     def exists(self, table: str) -> bool:
         """Whether ``table`` holds data: a data file or a partition folder.
 
         A write of no rows leaves only a marker file, which counts as absent,
         so an empty result writes nothing that later reads must handle.
         """
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
+        fs, folder = self._file_system(self._current(table))
+        if not fs.exists(folder):
             return False
-        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite", replace_partitions: bool = False) -> None:
         """Write ``df`` as ``table``.
@@ -108,6 +131,10 @@ class Store:
         ``replace_partitions`` replaces only the partitions present in ``df``
         (dynamic partition overwrite) and keeps all others.
         """
+        path = self.path(table)
+        if table in VERSIONED:
+            taken = self._versions(table)
+            path = f"{path}/_versions/{int(taken[-1].rsplit('/', 1)[1]) + 1 if taken else 1:010d}"
         parts = PARTITIONS.get(table, ())
         keys = list(parts) + [k for k in SORT_KEYS.get(table, ()) if k in df.columns]
         out = df
@@ -116,7 +143,10 @@ class Store:
         w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
         if parts:
             w = w.partitionBy(*parts)
-        w.parquet(self.path(table))
+        w.parquet(path)
+        if table in VERSIONED:
+            fs, marker = self._file_system(f"{path}/{COMPLETE}")
+            fs.create(marker).close()
 
     def read(self, table: str, schema=None) -> DataFrame:
         """Read a table; a table never written reads as empty when ``schema`` is given.
@@ -126,7 +156,7 @@ class Store:
         if schema is not None and not self.exists(table):
             return self.spark.createDataFrame([], schema)
         parts = PARTITIONS.get(table, ())
-        df = self.spark.read.parquet(self.path(table))
+        df = self.spark.read.parquet(self._current(table))
         if not parts:
             return df
         fields = [f for f in df.schema.fields if f.name not in parts]
@@ -207,9 +237,7 @@ class Store:
 
     def drop_staging(self) -> None:
         """Remove the staging folders this object made in this run."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self._staged:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
+            fs, folder = self._file_system(path)
+            fs.delete(folder, True)
         self._staged = []

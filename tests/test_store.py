@@ -208,3 +208,18 @@ def test_refresh_obeys_edited_settings(spark, small, tmp_path):
     apply_settings_to_store(spark, base, store)
     kept = {r.security for r in Refresh(spark, base, store).kept.collect()}
     assert gone not in kept and before - {gone} <= kept
+
+
+def test_stopped_write_leaves_the_table_as_it_was(spark):
+    store = Store.fresh(spark, "test-stopped-write")
+    rows = spark.range(3).selectExpr("concat('S', id) AS security", "date'2026-11-30' AS current_through", "true AS intraday")
+    stopped = rows.withColumn("intraday", F.expr("if(security = 'S2', raise_error('stopped'), false)").cast("boolean"))
+    with pytest.raises(Exception, match="stopped"):
+        store.write("progress", stopped)
+    assert not store.exists("progress")
+    store.write("progress", rows)
+    with pytest.raises(Exception, match="stopped"):
+        store.write("progress", stopped)
+    assert store.read("progress").where("intraday").count() == 3
+    store.write("progress", store.read("progress").where("security <> 'S0'"))  # from its own contents
+    assert {r.security for r in store.read("progress").collect()} == {"S1", "S2"}
