@@ -2,10 +2,12 @@
 
 A character 4-gram model with modified Kneser-Ney smoothing is counted over the
 whole corpus for each language and kept as sorted arrays of packed n-grams.
-Characters are folded into 64 classes, so a language has at most 64**4 n-grams
-however large the corpus is, and the model can be broadcast.  A document whose
-perplexity lies far outside the range usual for its language is rejected:
-above it are symbol noise and foreign text, below it is repetition.
+The model tells apart the characters that a language uses most, found in the
+corpus, whatever its script; the others share a few classes.  So a language has
+at most 64**4 n-grams however large the corpus is, and the model can be
+broadcast.  A document whose perplexity lies far outside the range usual for
+its language is rejected: above it are symbol noise and foreign text, below it
+is repetition.
 
 A null text counts as empty and a null language as one of its own.  Texts are
 read whole.  Equal rows get equal results.
@@ -13,11 +15,11 @@ read whole.  Equal rows get equal results.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contango.llm.text import Text, lines, ngram_hashes, repeated, segment_sums, texts, word_hashes, words
@@ -27,28 +29,36 @@ ORDER = 4
 CLASSES = 64
 
 
-def _character_classes() -> np.ndarray:
-    """Class of every byte: space, line end, letters by case, digits, and kinds of signs."""
-    c = np.full(256, 57, dtype=np.uint32)  # control characters and other signs
-    c[[32, 9]], c[10] = 0, 1
-    c[97:123] = np.arange(2, 28)
-    c[65:91] = np.arange(28, 54)
-    c[48:58] = 54
-    c[[ord(x) for x in ".,;:?"]] = 55
-    c[[ord(x) for x in "'\"()-"]] = 56
-    c[[ord(x) for x in "#*$%&|<>"]] = 58
-    c[ord("!")] = 59
-    c[128:] = 60 + np.arange(128) % 4  # bytes of non-ASCII letters
-    return c
-
-
-_CLASS = _character_classes()
-
-
-def ngram_codes(text: Text) -> np.ndarray:
-    """The packed 4-gram that ends at every byte; before a document's start stands a space."""
-    starts = text.offsets[:-1][np.diff(text.offsets) > 0]
-    shifted = _CLASS[text.data]
+OWN_CLASS = 55  # characters of a language that have a class of their own
+
+# Class of every code point before a language's own characters are placed:
+# white space within lines (and a document's start), digits, and seven for the rest.
+_SHARED_CLASSES = (57 + np.arange(1 << 21) % 7).astype(np.uint8)
+_SHARED_CLASSES[[32, 9]] = 0
+_SHARED_CLASSES[48:58] = 56
+
+
+def characters(text: Text) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of a slice, and the bounds of each document's."""
+    first = (text.data & 0xC0) != 0x80
+    start = np.flatnonzero(first)
+    points = text.data[start].astype(np.uint32)
+    wide = np.flatnonzero(points >= 0xC0)
+    lead = points[wide]
+    more = 1 + (lead >= 0xE0) + (lead >= 0xF0)  # bytes that follow the first
+    value = lead & (0x3F >> more).astype(np.uint32)
+    for k in (1, 2, 3):
+        has = more >= k
+        at = np.minimum(start[wide[has]] + k, len(text.data) - 1)
+        value[has] = (value[has] << np.uint32(6)) | (text.data[at] & 0x3F)
+    points[wide] = value
+    return points, np.concatenate([[0], np.cumsum(first)])[text.offsets]
+
+
+def ngram_codes(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The packed 4-gram that ends at every character; before a document's start stands a space."""
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    shifted = classes.astype(np.uint32)
     codes = shifted.copy()
     for k in range(1, ORDER):
         shifted = np.concatenate([[0], shifted[:-1]]).astype(np.uint32)
@@ -57,26 +67,35 @@ def ngram_codes(text: Text) -> np.ndarray:
     return codes
 
 
-def _by_language(langs: list, text: Text) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """For each language of a slice: its name, the indexes of its documents, and a mask of their bytes."""
+def _by_language(langs: list, text: Text) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each language of a slice: its name, the indexes of its documents, their characters and the bounds of each one's."""
     names = np.array([x or "" for x in langs], dtype=object)
-    sizes = np.diff(text.offsets)
+    points, bounds = characters(text)
+    sizes = np.diff(bounds)
     for name in sorted(set(names)):
         mine = names == name
-        yield name, np.flatnonzero(mine), np.repeat(mine, sizes)
+        yield name, np.flatnonzero(mine), points[np.repeat(mine, sizes)], np.concatenate([[0], np.cumsum(sizes[mine])])
 
 
-def count_ngrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """(lang, code, n) over the whole corpus."""
+def _language_codes(points: np.ndarray, bounds: np.ndarray, alphabet: list[int]) -> np.ndarray:
+    """The packed 4-grams of one language's documents."""
+    classes = _SHARED_CLASSES.copy()
+    classes[alphabet] = np.arange(1, len(alphabet) + 1)
+    return ngram_codes(classes[points], bounds)
+
+
+def _count(
+    docs: DataFrame, key: str, keys: Callable[[str, np.ndarray, np.ndarray], np.ndarray], text: str, lang: str
+) -> DataFrame:
+    """(lang, key, n) over the whole corpus, of the keys that ``keys`` finds in a language's characters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for i, j, part in texts(batch.column(1)):
-                codes = ngram_codes(part)
-                for name, _, mine in _by_language(langs[i:j], part):
-                    found, n = np.unique(codes[mine], return_counts=True)
+                for name, _, points, bounds in _by_language(langs[i:j], part):
+                    found, n = np.unique(keys(name, points, bounds), return_counts=True)
                     if name in total:
                         old, m = total[name]
                         both, at = np.unique(np.concatenate([old, found]), return_inverse=True)
@@ -84,11 +103,27 @@ def count_ngrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
                     total[name] = (found, n)
         for name, (found, n) in total.items():
             yield pa.RecordBatch.from_pydict(
-                {"lang": pa.array([name] * len(found)), "code": found.astype(np.int32), "n": n.astype(np.int64)}
+                {"lang": pa.array([name] * len(found)), key: found.astype(np.int32), "n": n.astype(np.int64)}
             )
 
-    counted = docs.select(lang, text).mapInArrow(count, "lang string, code int, n bigint")
-    return counted.groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    counted = docs.select(lang, text).mapInArrow(count, f"lang string, {key} int, n bigint")
+    return counted.groupBy("lang", key).agg(F.sum("n").alias("n"))
+
+
+def alphabets(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[int]]:
+    """The most frequent characters of every language, as code points; spaces, tabs and digits don't count."""
+    counted = _count(docs, "point", lambda _, points, __: points, text, lang)
+    most = Window.partitionBy("lang").orderBy(F.desc("n"), "point")
+    signs = counted.where(~F.col("point").isin(9, 32, *range(48, 58)))
+    found: dict[str, list[int]] = {}
+    for r in signs.withColumn("place", F.row_number().over(most)).where(F.col("place") <= OWN_CLASS).collect():
+        found.setdefault(r["lang"], []).append(r["point"])
+    return {name: sorted(points) for name, points in found.items()}
+
+
+def count_ngrams(docs: DataFrame, known: dict[str, list[int]], text: str = "text", lang: str = "lang") -> DataFrame:
+    """(lang, code, n) over the whole corpus, under the alphabets ``known``."""
+    return _count(docs, "code", lambda name, points, bounds: _language_codes(points, bounds, known.get(name, [])), text, lang)
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -142,8 +177,9 @@ def log_probabilities(codes: np.ndarray, model: dict[str, np.ndarray]) -> np.nda
     return np.where(model["codes"][at] == codes, model["seen"][at], unseen)
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, dict[str, np.ndarray]]:
-    """The model of every language, as arrays."""
+def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, dict]:
+    """The model of every language: its alphabet, and arrays."""
+    known = alphabets(docs, text, lang)
     parts = ("codes", "seen", "backoff", "lower")
 
     def smooth(group: pa.Table) -> pa.Table:
@@ -151,8 +187,12 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str,
         return pa.table({"lang": group["lang"][:1], **{k: pa.array([model[k].tobytes()], pa.binary()) for k in parts}})
 
     schema = "lang string, " + ", ".join(f"{k} binary" for k in parts)
-    rows = count_ngrams(docs, text, lang).groupBy("lang").applyInArrow(smooth, schema).collect()
-    return {r["lang"]: {k: np.frombuffer(r[k], np.uint32 if k == "codes" else np.float32) for k in parts} for r in rows}
+    rows = count_ngrams(docs, known, text, lang).groupBy("lang").applyInArrow(smooth, schema).collect()
+    return {
+        r["lang"]: {"alphabet": known.get(r["lang"], [])}
+        | {k: np.frombuffer(r[k], np.uint32 if k == "codes" else np.float32) for k in parts}
+        for r in rows
+    }
 
 
 def text_statistics(part: Text) -> dict[str, np.ndarray]:
@@ -194,12 +234,12 @@ def score(docs: DataFrame, models: dict, id_column: str = "doc_id", text: str =
         langs, out = lang_column.to_pylist(), []
         for i, j, part in texts(column):
             stats = text_statistics(part)
-            codes, cost = ngram_codes(part), np.zeros(j - i)
-            for name, members, mine in _by_language(langs[i:j], part):
-                sizes = np.diff(part.offsets)[members]
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                logs = log_probabilities(codes[mine], shared.value[name]) if bounds[-1] else np.zeros(0)
-                cost[members] = -segment_sums(logs.astype(float), bounds) / np.maximum(sizes, 1)
+            cost = np.zeros(j - i)
+            for name, members, points, bounds in _by_language(langs[i:j], part):
+                if len(points):
+                    model = shared.value[name]
+                    logs = log_probabilities(_language_codes(points, bounds, model["alphabet"]), model)
+                    cost[members] = -segment_sums(logs.astype(float), bounds) / np.maximum(np.diff(bounds), 1)
             empty = np.diff(part.offsets) == 0
             columns = [pa.array(stats[c].astype(np.int64)) for c in STATISTICS]
             out.append(pa.StructArray.from_arrays([*columns, pa.array(cost, mask=empty)], [*STATISTICS, "log_perplexity"]))
