@@ -49,13 +49,14 @@ def audit_after_expiry_job(spark: SparkSession, base: str) -> DataFrame:
 def audit_missing_job(spark: SparkSession, base: str) -> DataFrame:
     """Missing lifetimes, missing inception maps and contracts without prices."""
     i, aligned, _ = _parts(spark, base)
-    return audit.missing_findings(i.securities, i.lifetimes, aligned)
+    priced = i.stored("priced_contracts", aligned.select("contract").distinct())
+    return audit.missing_findings(i.securities, i.lifetimes, priced)
 
 
 def audit_report_job(spark: SparkSession, base: str) -> DataFrame:
     """All findings of every check in one table."""
     i, aligned, defaulted = _parts(spark, base)
-    return audit.audit_report(i.securities, i.lifetimes, defaulted, aligned)
+    return audit.audit_report(i.securities, i.lifetimes, defaulted, i.stored("aligned", aligned))
 
 
 def default_lifetimes_job(spark: SparkSession, base: str) -> DataFrame:

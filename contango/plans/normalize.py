@@ -29,9 +29,11 @@ class Normalized:
     def contract_dim(self) -> DataFrame:
         return normalize.build_contract_dim(self.contracts, self.security_dim)
 
-    @property
+    @cached_property
     def fact(self) -> DataFrame:
-        return normalize.build_price_fact(self.i.current_quotes, self.contract_dim)
+        # Numbering rows counts them in blocks first, so the current quotes are chosen once and stored.
+        current = self.i.stored("current_quotes", self.i.current_quotes.drop("security", "revised_at"))
+        return normalize.build_price_fact(current, self.contract_dim)
 
     @property
     def view(self) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from contango.operators import audit, bars, continuous, refresh
+import pytest
+
+from contango.operators import audit, bars, catalog, closes, continuous, normalize, refresh, reshape, settings
 from contango.sources import feeds
 
 D = dt.date
@@ -105,3 +107,80 @@ def test_progress_with_intraday_stage_off(spark):
     assert off.current_through == D(2024, 4, 1) and off.intraday is None
     (on,) = refresh.advance_progress(progress, stale, with_bars, D(2024, 4, 22)).collect()
     assert on.current_through == D(2024, 4, 19) and on.intraday is True
+
+
+SHEET = "contract string, security string, expiration date, inception date"
+QUOTES = "security string, contract string, log_s date, open double, close double, volume double, high double, low double, open_interest double"
+
+
+def quote(contract, day, close, volume=None):
+    return ("feed", contract, day, None, close, volume, None, None, None)
+
+
+def test_dimensions_and_price_fact(spark):
+    """Ids follow byte order of securities, then expiration with missing ones last, then names."""
+    rows = [("b2", "b", D(2024, 6, 1), None), ("b1", "b", None, None), ("Z1", "Z", D(2024, 3, 1), D(2023, 1, 2)), ("b3", "b", D(2024, 6, 1), None)]
+    sheet = spark.createDataFrame(rows + rows[:1] + [("n1", None, None, None)], SHEET)
+    securities = normalize.build_security_dim(sheet)
+    assert {r.security: r.security_id for r in securities.collect()} == {"Z": 1, "b": 2}
+    contracts = normalize.build_contract_dim(spark.createDataFrame(rows, SHEET), securities)
+    assert {r.contract: (r.contract_id, r.security_id) for r in contracts.collect()} == {"Z1": (1, 1), "b2": (2, 2), "b3": (3, 2), "b1": (4, 2)}
+
+    quotes = [quote("b1", D(2024, 1, 2), 1.0), quote("Z1", D(2024, 1, 2), 2.0), quote("Z1", D(2023, 12, 29), None, 5.0), quote("other", D(2024, 1, 2), 9.0)]
+    fact = normalize.build_price_fact(spark.createDataFrame(quotes, QUOTES), contracts)
+    assert sorted((r.price_id, r.contract_id, r.log_s, r.close, r.volume) for r in fact.collect()) == [
+        (1, 1, D(2023, 12, 29), None, 5.0), (2, 1, D(2024, 1, 2), 2.0, None), (3, 4, D(2024, 1, 2), 1.0, None)
+    ]
+    named = normalize.prices_view(fact, contracts, securities).collect()
+    assert {r.price_id: (r.security, r.contract) for r in named} == {1: ("Z", "Z1"), 2: ("Z", "Z1"), 3: ("b", "b1")}
+
+
+def test_daily_scans(spark):
+    friday, saturday, monday = D(2024, 1, 5), D(2024, 1, 6), D(2024, 1, 8)
+    rows = [quote("C", friday, 0.0), quote("C", saturday, 1.0, 1.0), quote("C", monday, None, 3.0), quote("D", monday, None), quote("D", D(2024, 1, 9), 1.0)]
+    current = spark.createDataFrame(rows, QUOTES)
+    scanned = closes.scan_daily(current, friday, monday).collect()
+    assert sorted((r.contract, r.log_s, r.close, r.volume) for r in scanned if r.close is not None) == [("C", friday, 0.0, None)]
+    assert len(scanned) == 3  # rows without close and volume stay, the weekend goes
+    aligned = closes.align_close_volume(current, monday).collect()
+    assert sorted((r.contract, r.log_s) for r in aligned) == [("C", friday), ("C", monday)]
+
+
+def test_catalog_scans_and_missing_data(spark):
+    entry = "array<struct<contract:string,expiry:date>>"
+    start = "array<struct<contract:string,inception:date>>"
+    catalog_rows = [
+        ("S", [("S2", D(2024, 6, 1)), ("S1", None), ("S1", D(2024, 3, 1))], [("S2", D(2024, 1, 2))]),
+        ("R", [("R1", D(2024, 3, 4))], None),
+    ]
+    securities = spark.createDataFrame(catalog_rows, f"security string, expiry_map {entry}, inception_map {start}")
+    listed = [(r.security, r.contract, r.expiry) for r in catalog.scan_contracts(securities).collect()]
+    assert listed == [("R", "R1", D(2024, 3, 4)), ("S", "S1", None), ("S", "S2", D(2024, 6, 1))]
+    lifetimes = catalog.explode_contracts(securities)
+    assert {r.contract: r.expiry for r in lifetimes.collect()}["S2"] == D(2024, 6, 3)  # a Saturday moves on
+
+    priced = spark.createDataFrame([("S1",), ("S1",), ("R1",)], "contract string")
+    found = {(r.security, r.contract, r.finding) for r in audit.missing_findings(securities, lifetimes, priced).collect()}
+    assert found == {
+        ("S", "S1", "no_expiry"), ("S", "S1", "no_inception"), ("S", "S2", "no_prices"),
+        ("R", "R1", "no_inception"), ("R", None, "no_inception_map"),
+    }
+    excluded = spark.createDataFrame([("S1",), ("S1",), ("s2",), (None,)], "contract string")
+    assert {r.contract for r in catalog.drop_bad_contracts(lifetimes, excluded).collect()} == {"S2", "R1"}
+
+
+def test_settings_views(spark):
+    rows = [("S", "bdays", "10"), (None, "bdays", "20"), ("T", "intraday", "True")]
+    stored = spark.createDataFrame(rows, "security string, key string, value string")
+    assert [tuple(r) for r in settings.view_settings(stored, "S").collect()] == [("bdays", "10")]
+    assert [tuple(r) for r in settings.view_settings(stored, defaults_only=True).collect()] == [(None, "bdays", "20")]
+    assert settings.view_settings(stored, key="bdays").count() == 2 and settings.view_settings(stored).count() == 3
+
+
+def test_packing_two_rows_on_one_date_fails(spark):
+    row = "contract string, log_s date, close double"
+    twice = spark.createDataFrame([("C", D(2024, 1, 5), 1.0), ("C", D(2024, 1, 5), 2.0)], row)
+    with pytest.raises(Exception, match="two rows on one date"):
+        reshape.pack_series(twice, ["contract"], ["close"]).collect()
+    (same,) = reshape.pack_series(twice.where("close = 1").union(twice.where("close = 1")), ["contract"], ["close"]).collect()
+    assert same.closes == [1.0]
