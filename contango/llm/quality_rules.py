@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contango.llm.text import Text, lines, ngram_hashes, repeated, segment_sums, texts, word_hashes, words
+from contango.operators.joins import small_side
 from contango.session import new_run_dir
 
 ORDER = 4
@@ -278,4 +279,5 @@ def quality_verdicts(
     bands = spread.select("lang", (F.col("q")[1] - edge(0)).alias("lower"), (F.col("q")[1] + edge(2)).alias("upper"))
     spare = 1.5 / F.sqrt(F.greatest("word_chars", F.lit(1)))
     inside = F.col("log_perplexity").between(F.col("lower") - spare, F.col("upper") + spare)
-    return rated.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
+    # One row per language: sent to the documents, so that a common language doesn't gather in one task.
+    return rated.join(small_side(bands, "perplexity bands"), "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
