@@ -7,6 +7,9 @@ each hour of a contract, then over the hours' totals, of which a contract has fe
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +25,16 @@ def hourly_running_lots(priced: DataFrame) -> DataFrame:
     volume = F.col("volume")
     lots = F.when(~F.isnan(volume) & (volume > 0), volume.cast("long")).otherwise(0)
     hour = F.floor(F.unix_seconds("ts") / 3600)
-    # Replays share their hour, so one shuffle serves both the distinct and the window.
     prints = priced.select("contract", hour.alias("hour"), "tick_id", "ts", "value", F.coalesce(lots, F.lit(0)).alias("lots"))
-    prints = prints.repartition("contract", "hour").distinct()
-    earlier = Window.partitionBy("contract", "hour").orderBy("ts", "tick_id").rowsBetween(Window.unboundedPreceding, -1)
-    return prints.withColumn("before", F.coalesce(F.sum("lots").over(earlier), F.lit(0)))
+    # In this order a replay follows its print, so one sort that can spill serves both the replays
+    # and the running sum.  A distinct would hold the task's prints a second time.
+    order = ["ts", "tick_id", "value", "lots"]
+    ordered = Window.partitionBy("contract", "hour").orderBy(*order)
+    same = [F.col(c).eqNullSafe(F.lag(c).over(ordered)) for c in order]  # never for the first print: its lots are not null
+    marked = prints.withColumn("replay", reduce(and_, same))
+    traded = F.when(~F.col("replay"), F.col("lots"))
+    before = F.coalesce(F.sum(traded).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return marked.withColumn("before", before).where(~F.col("replay")).drop("replay")
 
 
 def volume_bars(running: DataFrame, size: int) -> DataFrame:
@@ -38,7 +46,8 @@ def volume_bars(running: DataFrame, size: int) -> DataFrame:
     hours = running.groupBy("contract", "hour").agg(F.sum("lots").alias("lots"))
     earlier = Window.partitionBy("contract").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     offsets = hours.select("contract", "hour", F.coalesce(F.sum("lots").over(earlier), F.lit(0)).alias("offset"))
-    placed = running.join(small_side(offsets, "hours of contracts"), ["contract", "hour"])
+    # Too many hours to broadcast are hashed in each task, so the prints need no sort.
+    placed = running.join(small_side(offsets, "hours of contracts", large="shuffle_hash"), ["contract", "hour"])
     bar = F.floor((F.col("offset") + F.col("before")) / size)
     return placed.groupBy("contract", bar.alias("bar")).agg(
         F.min("ts").alias("first_ts"),

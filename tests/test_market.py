@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from contango.operators import activity, asof, curve, history, reconcile, rolls, sessions, spreads, volume_bars
+from contango.operators.joins import small_side
 from contango.plans import market
 from contango.sources import feeds
 from tests.conftest import data_dir, duck_for
@@ -84,6 +86,23 @@ def test_volume_bars_split_no_print(spark):
     assert got["N", 0].twap == 5 and got["N", 0].vwap is None
 
 
+def test_volume_bars_hold_no_print_twice(spark, monkeypatch):
+    """Replays are found in the order of the running sum, and many hours are joined without sorting the prints."""
+    rows = [(k, "S", "C", at(1, hour), float(k), 4.0) for hour in (9, 10) for k in range(3 * hour, 3 * hour + 3)]
+    rows += [*rows, *rows[1:3], (26, "S", "C", at(1, 8), 1.0, 9.0)]  # replays, between prints of the same time
+    running = volume_bars.hourly_running_lots(spark.createDataFrame(rows, PRINTS))
+    plan = running._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    found = sorted((r.ts.hour, r.tick_id, r.before) for r in running.collect())
+    assert found == [(8, 26, 0), (9, 27, 0), (9, 28, 4), (9, 29, 8), (10, 30, 0), (10, 31, 4), (10, 32, 8)]
+
+    monkeypatch.setattr(volume_bars, "small_side", partial(small_side, limit=0))
+    bars = volume_bars.volume_bars(running, 10)
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.bar: (r.n_prints, r.volume) for r in bars.collect()} == {0: (2, 13), 1: (2, 8), 2: (3, 12)}
+
+
 def test_activity_adds_up_at_every_level(spark):
     rows = [(1, "S", "C", at(1, 9), 10.0, 2.0), (2, "S", "C", dt.datetime(2026, 7, 1), 20.0, 1.0), (3, "T", "E", at(2, 9), -1.0, None)]
     found = activity.activity_report(spark.createDataFrame(rows, PRINTS)).collect()
